@@ -121,3 +121,69 @@ def _payload_type(right: DataFrame, right_ts: str, right_cols: Sequence[str]) ->
     fields = [f"__ts: {right.schema[right_ts].dataType.simpleString()}"]
     fields += [f"`{c}`: {right.schema[c].dataType.simpleString()}" for c in right_cols]
     return "struct<" + ", ".join(fields) + ">"
+
+
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str | Column,
+    order: str,
+    value: str,
+    out: str = "running_total",
+) -> DataFrame:
+    """Cumulative sum of ``value`` per key in ``order``; rows tied on ``order`` share a total.
+
+    Summed inside (key, bucket) groups plus the totals of the key's earlier
+    buckets, so no task sorts a whole key. ``bucket`` must not decrease with
+    ``order``.
+    """
+    keys = list(keys)
+    b = "__rt_bucket"
+    data = df.withColumn(b, F.col(bucket) if isinstance(bucket, str) else bucket)
+    local = data.withColumn(
+        "__rt_local",
+        F.sum(value).over(
+            Window.partitionBy(*keys, b).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    totals = data.groupBy(*keys, b).agg(F.sum(value).alias("__rt_total"))
+    earlier = totals.withColumn(
+        "__rt_before",
+        F.sum("__rt_total").over(Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
+    ).drop("__rt_total")
+    return (
+        local.join(earlier, on=[*keys, b], how="left")
+        .withColumn(out, F.coalesce(F.col("__rt_before"), F.lit(0)) + F.col("__rt_local"))
+        .drop(b, "__rt_local", "__rt_before")
+    )
+
+
+def global_dense_rank(df: DataFrame, value: str, descending: bool = True, out: str = "rank", buckets: int = 64) -> DataFrame:
+    """Dense rank of ``value`` over the whole table without a single-task window.
+
+    The distinct values are cut into value ranges (bounds from an approximate
+    quantile pass), ranked inside each range, and shifted by the number of
+    distinct values in the ranges before it. NULL values get a NULL rank.
+    """
+    values = df.select(F.col(value).alias("__v")).filter(F.col("__v").isNotNull()).distinct()
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(values.select(F.col("__v").cast("double").alias("__v")).approxQuantile("__v", probs, 0.001)))
+    key = F.col("__v").cast("double")
+    if descending:
+        key = -key
+        cuts = sorted(-c for c in cuts)
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + (key > F.lit(c)).cast("int")
+    order = F.col("__v").desc() if descending else F.col("__v").asc()
+    ranked = values.withColumn("__rb", bucket).withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__rb").orderBy(order))
+    )
+    sizes = ranked.groupBy("__rb").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__rb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).drop("__n")
+    lookup = ranked.join(F.broadcast(offsets), "__rb").select(
+        F.col("__v").alias(value), (F.col("__off") + F.col("__local")).cast("int").alias(out)
+    )
+    return df.join(lookup, on=value, how="left")
