@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.text import normalized
 from larkspur.functions.time import utc_date, utc_month, utc_timestamp
 from larkspur.operators.ordering import global_dense_rank, running_total
+from larkspur.operators.scalars import attach_totals
 from larkspur.session import fresh_dir
 from larkspur.sources.files import write_partitioned
 from larkspur.sources.tables import read_table
@@ -118,7 +119,11 @@ def category_revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     sub_total = F.max(F.when(F.col("gid") == 1, F.col("revenue"))).over(Window.partitionBy("category", "subcategory"))
     cat_total = F.max(F.when(F.col("gid") == 3, F.col("revenue"))).over(Window.partitionBy("category"))
-    grand = F.max(F.when(F.col("gid") == 7, F.col("revenue"))).over(Window.partitionBy(F.lit(1)))
+    # The grand total is one row: broadcast it beside every row instead of a window
+    # over the whole table, which would pull all rows into one task.
+    total = rolled.filter(F.col("gid") == 7).select(F.col("revenue").alias("__grand"))
+    rolled = attach_totals(rolled, total)
+    grand = F.col("__grand")
     parent = (
         F.when(F.col("gid") == 0, sub_total).when(F.col("gid") == 1, cat_total).when(F.col("gid") == 3, grand)
         .otherwise(F.col("revenue"))
@@ -512,8 +517,8 @@ def basket_rules(spark: SparkSession, base_dir: str, min_orders: int = 3) -> Dat
     joined = (
         pairs.join(item_counts.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
         .join(item_counts.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
-        .crossJoin(F.broadcast(total))
     )
+    joined = attach_totals(joined, total)
     return joined.select(
         "product_a",
         "product_b",
