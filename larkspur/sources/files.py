@@ -28,12 +28,15 @@ def write_partitioned(
     """Directory-partitioned Parquet, then the written table read back.
 
     Rows are clustered by the partition columns first so each partition value
-    is written by few tasks (few, large files); ``max_records_per_file`` splits
-    a very large partition into several files.
+    is written by one task (few, large files); ``max_records_per_file`` splits
+    a very large partition into several files. The shuffle keeps the session's
+    partition count: adaptive coalescing would otherwise merge a small input
+    into one task that then creates every partition folder by itself.
     """
     by = list(by)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(*by)
+        df.repartition(tasks, *by)
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*by)
