@@ -148,3 +148,58 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], columns:
         .when(null_safe_differs([F.col("old_values")[c] for c in columns], [F.col("new_values")[c] for c in columns]), "MODIFIED")
     )
     return j.withColumn("change", change).filter(F.col("change").isNotNull()).select(*keys, "change", "old_values", "new_values")
+
+
+def merge_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    update: dict[str, Column] | None = None,
+    insert: bool = True,
+    delete_when: Column | None = None,
+) -> DataFrame:
+    """MERGE as a full outer join: matched rows updated or deleted, unmatched source rows inserted.
+
+    ``update`` maps target columns to expressions over ``t.<col>`` and
+    ``s.<col>``; ``delete_when`` is evaluated on matched rows over the same
+    names and a NULL result keeps the row. Duplicate source keys are an error,
+    as in SQL MERGE; the check is a grouped count, not a collect.
+    """
+    dupes = source.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
+    if dupes:
+        raise ValueError("merge source holds a key more than once")
+    cols = target.columns
+    t = target.select(*[F.col(c).alias(f"t.{c}") for c in cols], F.lit(True).alias("__t"))
+    s = source.select(*[F.col(c).alias(f"s.{c}") for c in source.columns], F.lit(True).alias("__s"))
+    cond = None
+    for k in keys:
+        eq = F.col(f"`t.{k}`") == F.col(f"`s.{k}`")
+        cond = eq if cond is None else cond & eq
+    joined = t.join(s, cond, "full")
+    matched = F.col("__t").isNotNull() & F.col("__s").isNotNull()
+    source_only = F.col("__t").isNull()
+    update = update or {}
+
+    def expr(c: str) -> Column:
+        base = F.col(f"`t.{c}`")
+        if c in update:
+            base = F.when(matched, update[c]).otherwise(base)
+        if c in source.columns:
+            base = F.when(source_only, F.col(f"`s.{c}`")).otherwise(base)
+        else:
+            base = F.when(source_only, F.lit(None)).otherwise(base)
+        return base.alias(c)
+
+    keep = F.col("__t").isNotNull() | F.lit(insert)
+    if delete_when is not None:
+        keep = keep & ~(matched & F.coalesce(delete_when, F.lit(False)))
+    return joined.filter(keep).select(*[expr(c) for c in cols])
+
+
+def update_delete(df: DataFrame, set_: dict[str, Column], where: Column, delete_where: Column | None = None) -> DataFrame:
+    """Predicate UPDATE then DELETE as a projection and a filter; a NULL predicate leaves the row alone."""
+    hit = F.coalesce(where, F.lit(False))
+    out = df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in set_.items()})
+    if delete_where is not None:
+        out = out.filter(~F.coalesce(delete_where, F.lit(False)))
+    return out
