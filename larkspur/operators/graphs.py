@@ -149,3 +149,59 @@ def hop_distance(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: s
         frontier = _cut(nxt)
         seen = _cut(seen.unionByName(frontier.withColumn("hops", F.lit(hops))))
     raise NoConvergence(f"search did not finish in {max_rounds} rounds")
+
+
+def dependency_layers(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str, max_rounds: int = 10_000) -> DataFrame:
+    """Topological layer of every node: 0 without prerequisites, else one more than its latest prerequisite.
+
+    Kahn's algorithm in rounds: each round follows only the out-edges of the
+    nodes placed in the previous round and lowers their targets' count of
+    unplaced prerequisites; targets reaching zero form the next layer. Edges
+    from unknown nodes are ignored. Nodes on a cycle, or behind one, are never
+    placed and get a NULL layer.
+    """
+    ids = nodes.select(F.col(node).alias("__n")).distinct()
+    e = (
+        edges.select(F.col(src).alias("__s"), F.col(dst).alias("__d"))
+        .distinct()
+        .join(ids.withColumnRenamed("__n", "__s"), "__s", "left_semi")
+        .join(ids.withColumnRenamed("__n", "__d"), "__d", "left_semi")
+    )
+    e = _cut(e)
+    waiting = _cut(e.groupBy("__d").agg(F.count(F.lit(1)).alias("__left")).withColumnRenamed("__d", "__n"))
+    frontier = _cut(ids.join(waiting, "__n", "left_anti").withColumn("layer", F.lit(0)))
+    placed = frontier
+    for layer in range(1, max_rounds + 1):
+        if frontier.isEmpty():
+            return ids.join(placed, "__n", "left").withColumnRenamed("__n", node)
+        hits = e.join(frontier.select(F.col("__n").alias("__s")), "__s").groupBy("__d").agg(
+            F.count(F.lit(1)).alias("__hit")
+        ).withColumnRenamed("__d", "__n")
+        waiting = _cut(
+            waiting.join(hits, "__n", "left").select(
+                "__n", (F.col("__left") - F.coalesce(F.col("__hit"), F.lit(0))).alias("__left")
+            )
+        )
+        frontier = _cut(waiting.filter(F.col("__left") == 0).select("__n", F.lit(layer).alias("layer")))
+        waiting = _cut(waiting.filter(F.col("__left") > 0))
+        placed = _cut(placed.unionByName(frontier))
+    raise NoConvergence(f"more than {max_rounds} layers")
+
+
+def common_ancestor(paths: DataFrame, pairs: DataFrame, id_col: str, a: str, b: str) -> DataFrame:
+    """Lowest shared ancestor of each pair of nodes, a node being its own ancestor.
+
+    ``paths`` is the output of ``hierarchy_paths`` (``chain`` runs from the
+    root down to the node). The answer is the last element of the longest
+    common prefix of the two chains; pairs in different trees, or naming a
+    node no root reaches, get NULL.
+    """
+    chains = paths.select(F.col(id_col), "chain")
+    left = pairs.join(chains.select(F.col(id_col).alias(a), F.col("chain").alias("__ca")), a, "left")
+    both = left.join(chains.select(F.col(id_col).alias(b), F.col("chain").alias("__cb")), b, "left")
+    zipped = F.arrays_zip("__ca", "__cb")
+    same = F.filter(zipped, lambda z: z["__ca"] == z["__cb"])
+    # Chains start at the root, so the matching positions form a prefix.
+    depth = F.size(same)
+    lca = F.when(depth > 0, F.element_at(F.col("__ca"), depth))
+    return both.select(a, b, lca.alias("ancestor"))
