@@ -105,3 +105,71 @@ def first_event_rate(df: DataFrame, key: str, order: Sequence[str | Column], con
         F.round(F.count_if(F.col("__hit")) * 100.0 / F.count(F.lit(1)), digits).alias("pct"),
         F.count(F.lit(1)).alias("keys"),
     )
+
+
+def _prefixed(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """Each row's 1-based position and running total, plus a position-0 row with total 0 per key."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    rows = df.select(
+        *keys,
+        F.row_number().over(w).cast("long").alias("__pos"),
+        F.sum(amount).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__p"),
+    )
+    zero = df.select(*keys).distinct().select(
+        *keys, F.lit(0).cast("long").alias("__pos"), F.lit(0).cast(rows.schema["__p"].dataType).alias("__p")
+    )
+    return rows.unionByName(zero)
+
+
+def balancing_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, target) -> DataFrame:
+    """Per key, the number of runs of consecutive rows whose amounts add up to ``target``.
+
+    A run (i, j] balances when ``P[j] - P[i] = target``. Prefix rows and
+    "looking for ``P[j] - target``" rows are put side by side, partitioned by
+    key and the looked-for value; a running count of earlier prefix rows in
+    that partition counts each run once, with no pairwise join.
+    """
+    pre = _prefixed(df, keys, order, amount)
+    have = pre.select(*keys, F.col("__p").alias("__v"), "__pos", F.lit(1).alias("__have"))
+    want = pre.filter(F.col("__pos") > 0).select(
+        *keys, (F.col("__p") - F.lit(target)).alias("__v"), "__pos", F.lit(0).alias("__have")
+    )
+    # At equal positions the lookup sorts first, so only prefixes strictly before j count.
+    w = Window.partitionBy(*keys, "__v").orderBy("__pos", "__have").rowsBetween(Window.unboundedPreceding, 0)
+    counted = have.unionByName(want).withColumn("__earlier", F.sum("__have").over(w))
+    found = counted.filter(F.col("__have") == 0)
+    return found.groupBy(*keys).agg(F.sum("__earlier").cast("long").alias("runs"))
+
+
+def fastest_to_target(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, target) -> DataFrame:
+    """Per key, the fewest consecutive rows whose positive amounts reach ``target``; 0 when no run does.
+
+    With positive amounts the running total grows with position, so the best
+    run ending at j starts after the last prefix ``i`` with ``P[i] <= P[j] -
+    target``. That prefix is found by sorting prefix and lookup rows together
+    by value and carrying the running maximum prefix position.
+    """
+    pre = _prefixed(df.filter(F.col(amount) > 0), keys, order, amount)
+    have = pre.select(*keys, F.col("__p").alias("__v"), "__pos", F.lit(1).alias("__have"))
+    want = pre.filter(F.col("__pos") > 0).select(
+        *keys, (F.col("__p") - F.lit(target)).alias("__v"), "__pos", F.lit(0).alias("__have")
+    )
+    w = Window.partitionBy(*keys).orderBy("__v", F.col("__have").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    carried = have.unionByName(want).withColumn("__start", F.max(F.when(F.col("__have") == 1, F.col("__pos"))).over(w))
+    runs_ = carried.filter((F.col("__have") == 0) & F.col("__start").isNotNull())
+    best = runs_.groupBy(*keys).agg(F.min(F.col("__pos") - F.col("__start")).alias("__best"))
+    every = df.select(*keys).distinct()
+    return every.join(best, list(keys), "left").select(*keys, F.coalesce("__best", F.lit(0)).cast("long").alias("rows"))
+
+
+def pair_slots(df: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
+    """Values at positions 2k and 2k + 1 side by side; pairs empty on both sides are dropped."""
+    slot = F.floor(F.col(position) / 2).alias("slot")
+    return (
+        df.groupBy(*keys, slot)
+        .agg(
+            F.max(F.when(F.col(position) % 2 == 0, F.col(value))).alias("even_value"),
+            F.max(F.when(F.col(position) % 2 == 1, F.col(value))).alias("odd_value"),
+        )
+        .filter(F.col("even_value").isNotNull() | F.col("odd_value").isNotNull())
+    )

@@ -1,6 +1,7 @@
 """Gap, spine and run operators against DuckDB statements of the same results."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larkspur.operators import runs
@@ -109,3 +110,39 @@ def test_first_event_rate(spark, base):
              f AS (SELECT user_id, arg_min(lower(trim(event_type)) = 'page_view', (event_time, event_id)) hit FROM e GROUP BY 1)
              SELECT round(count(*) FILTER (WHERE hit) * 100.0 / count(*), 2), count(*) FROM f"""
     assert_same(got, duck(b), sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_balancing_fastest_and_pair_slots(spark, base):
+    b = data_dir(base)
+    m = _moves(spark, b).filter(F.col("q").isNotNull())
+    got = runs.balancing_runs(m, ["product_id"], ["moved_on", "move_id"], "q", 10)
+    brute = """WITH x AS (SELECT product_id, CAST(quantity AS BIGINT) q,
+                          row_number() OVER (PARTITION BY product_id ORDER BY moved_on, move_id) pos
+                          FROM stock_moves WHERE quantity IS NOT NULL),
+               p AS (SELECT product_id, pos, sum(q) OVER (PARTITION BY product_id ORDER BY pos) pre FROM x),
+               z AS (SELECT product_id, 0 AS pos, 0 AS pre FROM (SELECT DISTINCT product_id FROM x) UNION ALL
+                     SELECT product_id, pos, pre FROM p)
+               SELECT a.product_id, count(b.pos) FROM p a LEFT JOIN z b ON a.product_id = b.product_id AND b.pos < a.pos
+                      AND a.pre - b.pre = 10 GROUP BY 1"""
+    assert_same(got, duck(b), brute)
+    got = runs.fastest_to_target(m, ["product_id"], ["moved_on", "move_id"], "q", 50)
+    brute = """WITH x AS (SELECT product_id, CAST(quantity AS BIGINT) q,
+                          row_number() OVER (PARTITION BY product_id ORDER BY moved_on, move_id) pos
+                          FROM stock_moves WHERE quantity > 0),
+               p AS (SELECT product_id, pos, sum(q) OVER (PARTITION BY product_id ORDER BY pos) pre FROM x),
+               z AS (SELECT product_id, 0 AS pos, 0 AS pre FROM (SELECT DISTINCT product_id FROM x) UNION ALL
+                     SELECT product_id, pos, pre FROM p),
+               best AS (SELECT a.product_id, min(a.pos - b.pos) m FROM p a JOIN z b ON a.product_id = b.product_id
+                        AND b.pos < a.pos AND a.pre - b.pre >= 50 GROUP BY 1)
+               SELECT k.product_id, coalesce(best.m, 0) FROM (SELECT DISTINCT product_id FROM stock_moves
+                      WHERE quantity IS NOT NULL) k LEFT JOIN best USING (product_id)"""
+    assert_same(got, duck(b), brute)
+    numbered = m.withColumn("pos", F.row_number().over(Window.partitionBy("product_id").orderBy("moved_on", "move_id")) - 1)
+    got = runs.pair_slots(numbered.withColumn("v", F.when(F.col("q") > 0, F.col("q"))), ["product_id"], "pos", "v")
+    brute = """WITH x AS (SELECT product_id, CASE WHEN quantity > 0 THEN CAST(quantity AS BIGINT) END v,
+                          row_number() OVER (PARTITION BY product_id ORDER BY moved_on, move_id) - 1 pos
+                          FROM stock_moves WHERE quantity IS NOT NULL)
+               SELECT product_id, pos // 2, max(v) FILTER (WHERE pos % 2 = 0), max(v) FILTER (WHERE pos % 2 = 1)
+               FROM x GROUP BY 1, 2 HAVING count(v) > 0"""
+    assert_same(got, duck(b), brute)
