@@ -184,3 +184,44 @@ def top_frequent(df: DataFrame, keys: Sequence[str], value: str, k: int) -> Data
         {"share": F.col("n") / F.sum("n").over(part), "rank": F.rank().over(part.orderBy(F.col("n").desc()))}
     )
     return ranked.filter(F.col("rank") <= k)
+
+
+def top_growth(df: DataFrame, key: str, date: str, value: str, n: int = 7, k: int = 3) -> DataFrame:
+    """On the latest date, the ``k`` keys with the highest positive growth of an ``n``-row mean over the ``n`` rows before.
+
+    Both means are fixed-size row frames on one partitioned window; the
+    latest date is a one-row aggregate attached by broadcast, and the final
+    cut is a top-k sort of at most one row per key.
+    """
+    w = Window.partitionBy(key).orderBy(date)
+    now = F.avg(value).over(w.rowsBetween(-(n - 1), 0))
+    before = F.avg(value).over(w.rowsBetween(-(2 * n - 1), -n))
+    full = F.count(F.lit(1)).over(w.rowsBetween(-(2 * n - 1), 0)) == 2 * n
+    rated = df.select(key, date, F.when(full, F.try_divide(now - before, before)).alias("growth"))
+    latest = df.agg(F.max(date).alias("__latest"))
+    on_latest = attach_totals(rated, latest).filter(F.col(date) == F.col("__latest")).drop("__latest")
+    return on_latest.filter(F.col("growth") > 0).orderBy(F.col("growth").desc(), F.col(key)).limit(k)
+
+
+def retention_ratio(df: DataFrame, account: str, user: str, ts: str, a, b) -> DataFrame:
+    """Per account: retention of month ``b`` over retention of month ``a`` (0 when month ``a``'s is 0).
+
+    A month's retention is the share of its users seen again in any later
+    month; each user's last active month decides whether a month's user
+    returned, so no pairs of months are formed.
+    """
+    month = F.to_date(F.date_trunc("month", F.col(ts)))
+    active = df.select(account, user, month.alias("month")).distinct()
+    last = active.groupBy(account, user).agg(F.max("month").alias("__last"))
+    marked = active.join(last, [account, user]).withColumn("__back", F.col("__last") > F.col("month"))
+    per = marked.groupBy(account).agg(
+        *[
+            F.try_divide(
+                F.count_if((F.col("month") == F.lit(m).cast("date")) & F.col("__back")).cast("double"),
+                F.count_if(F.col("month") == F.lit(m).cast("date")).cast("double"),
+            ).alias(name)
+            for name, m in (("__ra", a), ("__rb", b))
+        ]
+    )
+    ratio = F.when(F.coalesce(F.col("__ra"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(F.col("__rb") / F.col("__ra"))
+    return per.select(account, F.coalesce(ratio, F.lit(0.0)).alias("retention_ratio"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.scalars import attach_totals
+
 RANKERS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
 
 
@@ -208,3 +210,44 @@ def complement_pairs(df: DataFrame, keys: Sequence[str], id_col: str, amount: st
     b = df.select(*keys, F.col(id_col).alias("id_b"), (F.lit(target) - F.col(amount)).alias("amount_a"),
                   F.col(amount).alias("amount_b"))
     return a.join(b, [*keys, "amount_a"]).filter(F.col("id_a") < F.col("id_b"))
+
+
+def filter_by_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float, op: str = ">=") -> DataFrame:
+    """Rows whose ``value`` is at or above (``>=``) or equal to (``==``) their group's interpolated percentile."""
+    cut = df.groupBy(*keys).agg(F.percentile(F.col(value).cast("double"), p).alias("__cut"))
+    joined = df.join(cut, list(keys)) if keys else attach_totals(df, cut)
+    cond = F.col(value) >= F.col("__cut") if op == ">=" else F.col(value) == F.col("__cut")
+    return joined.filter(cond).drop("__cut")
+
+
+def filter_by_key_count(df: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Keep rows whose key is ``unique`` or ``repeated`` under each rule; rules on different keys combine with AND."""
+    out = df
+    keep = F.lit(True)
+    for i, (key, kind) in enumerate(rules.items()):
+        name = f"__n{i}"
+        out = out.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(key)))
+        keep = keep & ((F.col(name) == 1) if kind == "unique" else (F.col(name) > 1))
+    return out.filter(keep).drop(*[f"__n{i}" for i in range(len(rules))])
+
+
+def swap_adjacent(df: DataFrame, id_col: str) -> DataFrame:
+    """Swap ids 1 and 2, 3 and 4 and so on; an odd last id keeps its place."""
+    top = df.agg(F.max(id_col).alias("__max"))
+    with_max = attach_totals(df, top)
+    i = F.col(id_col)
+    swapped = F.when((i % 2 == 1) & (i < F.col("__max")), i + 1).when(i % 2 == 0, i - 1).otherwise(i)
+    return with_max.withColumn(id_col, swapped).drop("__max")
+
+
+def conditional_rate(entities: DataFrame, events: DataFrame, key: str, cond: Column, digits: int = 2) -> DataFrame:
+    """Percent of each entity's events that meet ``cond``; an entity without events gets 0."""
+    rates = events.groupBy(key).agg((F.count_if(cond) * 100.0 / F.count(F.lit(1))).alias("__r"))
+    return entities.select(key).distinct().join(rates, key, "left").select(
+        key, F.round(F.coalesce(F.col("__r"), F.lit(0.0)), digits).alias("rate_pct")
+    )
+
+
+def period_net_change(df: DataFrame, keys: Sequence[str], period: Column, a, b) -> DataFrame:
+    """Per group, the number of rows in period ``b`` minus the number in period ``a``."""
+    return df.groupBy(*keys).agg((F.count_if(period == F.lit(b)) - F.count_if(period == F.lit(a))).alias("net_change"))

@@ -138,3 +138,34 @@ def test_first_period_running_percentile_standings_and_mode(spark, base):
                    FROM c)
              SELECT * FROM r WHERE rk <= 1"""
     assert_same(got, duck(b), sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_top_growth_and_retention_ratio(spark, base):
+    b = data_dir(base)
+    daily = _moves(spark, b).groupBy("product_id", "moved_on").agg(F.sum("q").alias("q"))
+    got = agg.top_growth(daily, "product_id", "moved_on", "q", 3, 3)
+    sql = """WITH d AS (SELECT product_id, moved_on, sum(CAST(quantity AS BIGINT)) q FROM stock_moves GROUP BY 1, 2),
+             g AS (SELECT product_id, moved_on,
+                     CASE WHEN count(*) OVER (PARTITION BY product_id ORDER BY moved_on ROWS 5 PRECEDING) = 6
+                          AND avg(q) OVER (PARTITION BY product_id ORDER BY moved_on ROWS BETWEEN 5 PRECEDING AND 3 PRECEDING) <> 0
+                     THEN (avg(q) OVER (PARTITION BY product_id ORDER BY moved_on ROWS 2 PRECEDING)
+                           - avg(q) OVER (PARTITION BY product_id ORDER BY moved_on ROWS BETWEEN 5 PRECEDING AND 3 PRECEDING))
+                          / avg(q) OVER (PARTITION BY product_id ORDER BY moved_on ROWS BETWEEN 5 PRECEDING AND 3 PRECEDING)
+                     END growth FROM d)
+             SELECT * FROM g WHERE moved_on = (SELECT max(moved_on) FROM d) AND growth > 0
+             ORDER BY growth DESC, product_id LIMIT 3"""
+    assert_same(got, duck(b), sql)
+    ev = read_table(spark, b, "web_events").filter(F.col("user_id").isNotNull())
+    got = agg.retention_ratio(ev, "device", "user_id", "event_time", "2024-01-01", "2024-02-01")
+    sql = """WITH a AS (SELECT DISTINCT device, user_id, CAST(date_trunc('month', timezone('UTC', event_time)) AS DATE) m
+                        FROM web_events WHERE user_id IS NOT NULL),
+             l AS (SELECT device, user_id, max(m) lm FROM a GROUP BY 1, 2),
+             r AS (SELECT a.device,
+                     count(*) FILTER (WHERE m = DATE '2024-01-01' AND lm > m) * 1.0
+                       / nullif(count(*) FILTER (WHERE m = DATE '2024-01-01'), 0) ra,
+                     count(*) FILTER (WHERE m = DATE '2024-02-01' AND lm > m) * 1.0
+                       / nullif(count(*) FILTER (WHERE m = DATE '2024-02-01'), 0) rb
+                   FROM a JOIN l USING (device, user_id) GROUP BY 1)
+             SELECT device, coalesce(CASE WHEN coalesce(ra, 0) = 0 THEN 0.0 ELSE rb / ra END, 0.0) FROM r"""
+    assert_same(got, duck(b), sql)

@@ -177,3 +177,39 @@ def test_compare_to_offset_and_complement_pairs(spark, base):
              FROM stock_moves a JOIN stock_moves b ON a.warehouse = b.warehouse AND a.move_id < b.move_id
              AND CAST(a.quantity AS BIGINT) + CAST(b.quantity AS BIGINT) = 10"""
     assert_same(got.select("warehouse", "id_a", "amount_a", "id_b", "amount_b"), duck(b), sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_percentile_and_key_count_filters(spark, base):
+    b = data_dir(base)
+    got = rel.filter_by_percentile(_orders(spark, b), ["member_id"], "amount", 0.75)
+    sql = f"""SELECT o.* FROM {O} o JOIN (SELECT member_id, quantile_cont(amount, 0.75) c FROM {O} p GROUP BY 1) q
+              USING (member_id) WHERE o.amount >= q.c"""
+    assert_same(got.select("order_id", "member_id", "order_time", "amount"), duck(b), sql)
+    ev = read_table(spark, b, "web_events").select("event_id", "user_id", "ingested_at")
+    got = rel.filter_by_key_count(ev, {"event_id": "repeated", "user_id": "unique"})
+    sql = """SELECT event_id, user_id, ingested_at FROM (SELECT *, count(*) OVER (PARTITION BY event_id) a,
+             count(*) OVER (PARTITION BY user_id) b FROM web_events) WHERE a > 1 AND b = 1"""
+    assert_same(got, duck(b), sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_swap_rate_and_net_change(spark, base):
+    b = data_dir(base)
+    staff = read_table(spark, b, "staff").select("emp_id", "emp_name")
+    got = rel.swap_adjacent(staff, "emp_id")
+    sql = """SELECT CASE WHEN emp_id % 2 = 1 AND emp_id < (SELECT max(emp_id) FROM staff) THEN emp_id + 1
+                         WHEN emp_id % 2 = 0 THEN emp_id - 1 ELSE emp_id END, emp_name FROM staff"""
+    assert_same(got, duck(b), sql)
+    members = read_table(spark, b, "members")
+    ev = read_table(spark, b, "web_events").withColumnRenamed("user_id", "member_id")
+    got = rel.conditional_rate(members, ev, "member_id", F.lower(F.trim("event_type")) == "purchase")
+    sql = """SELECT m.member_id, round(coalesce(r, 0), 2) FROM (SELECT DISTINCT member_id FROM members) m LEFT JOIN
+             (SELECT user_id, count(*) FILTER (WHERE lower(trim(event_type)) = 'purchase') * 100.0 / count(*) r
+              FROM web_events GROUP BY 1) e ON e.user_id = m.member_id"""
+    assert_same(got, duck(b), sql)
+    month = F.date_format("order_time", "yyyy-MM")
+    got = rel.period_net_change(_orders(spark, b), ["member_id"], month, "2024-01", "2024-02")
+    sql = f"""SELECT member_id, count(*) FILTER (WHERE strftime(timezone('UTC', order_time), '%Y-%m') = '2024-02')
+                     - count(*) FILTER (WHERE strftime(timezone('UTC', order_time), '%Y-%m') = '2024-01') FROM {O} o GROUP BY 1"""
+    assert_same(got, duck(b), sql)
