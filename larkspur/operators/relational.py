@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.ordering import positions
 from larkspur.operators.scalars import attach_totals
 
 RANKERS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
@@ -251,3 +252,20 @@ def conditional_rate(entities: DataFrame, events: DataFrame, key: str, cond: Col
 def period_net_change(df: DataFrame, keys: Sequence[str], period: Column, a, b) -> DataFrame:
     """Per group, the number of rows in period ``b`` minus the number in period ``a``."""
     return df.groupBy(*keys).agg((F.count_if(period == F.lit(b)) - F.count_if(period == F.lit(a))).alias("net_change"))
+
+
+def middle_rows(df: DataFrame, order: str, tie_break: str, buckets: int = 64) -> DataFrame:
+    """The rows at positions ``n div 2`` and ``n div 2 + 1`` of the numeric ``order`` (1-based).
+
+    Positions come from value-range buckets numbered locally plus per-bucket
+    offsets, so the table is never sorted in one task; the bucket of a value
+    grows with the value, which keeps the numbering in order.
+    """
+    rows = df.filter(F.col(order).isNotNull())
+    stats = rows.agg(F.min(order).alias("__lo"), F.max(order).alias("__hi"), F.count(F.lit(1)).alias("__n"))
+    with_stats = attach_totals(rows, stats)
+    span = F.col("__hi").cast("double") - F.col("__lo").cast("double") + 1.0
+    bucket = F.floor((F.col(order).cast("double") - F.col("__lo").cast("double")) * buckets / span)
+    numbered = positions(with_stats, [], bucket, [F.col(order), F.col(tie_break)], out="__pos")
+    half = F.floor(F.col("__n") / 2)
+    return numbered.filter((F.col("__pos") == half) | (F.col("__pos") == half + 1)).drop("__pos", "__lo", "__hi", "__n")

@@ -213,3 +213,12 @@ def test_swap_rate_and_net_change(spark, base):
     sql = f"""SELECT member_id, count(*) FILTER (WHERE strftime(timezone('UTC', order_time), '%Y-%m') = '2024-02')
                      - count(*) FILTER (WHERE strftime(timezone('UTC', order_time), '%Y-%m') = '2024-01') FROM {O} o GROUP BY 1"""
     assert_same(got, duck(b), sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_middle_rows(spark, base):
+    b = data_dir(base)
+    got = rel.middle_rows(_orders(spark, b), "amount", "order_id")
+    sql = f"""SELECT order_id, member_id, order_time, amount FROM (SELECT *, row_number() OVER (ORDER BY amount, order_id) p,
+              count(*) OVER () n FROM {O} o) WHERE p = n // 2 OR p = n // 2 + 1"""
+    assert_same(got.select("order_id", "member_id", "order_time", "amount"), duck(b), sql)
