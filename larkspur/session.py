@@ -38,8 +38,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
-    executor can reach. Only when the session names none (a local run) does this
-    create a fresh private folder and register it.
+    executor can reach; a cluster session without it is refused. Only a local
+    session without one gets a fresh private folder, registered for the run.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="larkspur-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
