@@ -35,34 +35,42 @@ def hierarchy_paths(
 
     Each round joins the current frontier to the nodes whose parent it holds.
     Nodes on a loop or under a missing parent are never reached and are left
-    out; a node already reached is never visited again, so the walk ends.
+    out. When every id has one row, each node has one parent, so a loop can
+    never be entered from a root and no node is reached twice: the rounds then
+    keep only the frontier. Otherwise each round also drops nodes already
+    reached, which ends the walk on any input.
     """
     nodes = df.select(F.col(id_col).alias("__id"), F.col(parent_col).alias("__parent"), *carry)
+    unique_ids = nodes.groupBy("__id").count().filter(F.col("count") > 1).limit(1).count() == 0
+    children_of = _cut(nodes.filter(F.col("__parent").isNotNull()))
     frontier = nodes.filter(F.col("__parent").isNull()).select(
         "__id", *carry, F.col("__id").alias("root_id"), F.lit(0).alias("depth"), F.array(F.col("__id")).alias("chain")
     )
     frontier = _cut(frontier)
+    levels = [frontier]
     reached = frontier
     for _ in range(max_rounds):
         if frontier.isEmpty():
-            return reached.withColumnRenamed("__id", id_col)
-        children = (
-            nodes.filter(F.col("__parent").isNotNull())
-            .join(
-                frontier.select(F.col("__id").alias("__parent"), "root_id", "depth", "chain"),
-                "__parent",
-            )
-            .select(
-                "__id",
-                *carry,
-                "root_id",
-                (F.col("depth") + 1).alias("depth"),
-                F.concat("chain", F.array(F.col("__id"))).alias("chain"),
-            )
-            .join(reached.select("__id"), "__id", "left_anti")
+            out = levels[0]
+            for level in levels[1:]:
+                out = out.unionByName(level)
+            return out.withColumnRenamed("__id", id_col)
+        children = children_of.join(
+            frontier.select(F.col("__id").alias("__parent"), "root_id", "depth", "chain"),
+            "__parent",
+        ).select(
+            "__id",
+            *carry,
+            "root_id",
+            (F.col("depth") + 1).alias("depth"),
+            F.concat("chain", F.array(F.col("__id"))).alias("chain"),
         )
+        if not unique_ids:
+            children = children.join(reached.select("__id"), "__id", "left_anti")
         frontier = _cut(children)
-        reached = _cut(reached.unionByName(frontier))
+        levels.append(frontier)
+        if not unique_ids:
+            reached = _cut(reached.unionByName(frontier))
     raise NoConvergence(f"hierarchy deeper than {max_rounds} levels")
 
 

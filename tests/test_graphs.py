@@ -51,3 +51,10 @@ def test_hops_unreachable_is_null(spark):
     src = spark.createDataFrame([(1,), (42,)], "n long")
     got = {r.n: r.hops for r in hop_distance(nodes, edges, "n", "a", "b", src).collect()}
     assert got == {1: 0, 2: 1, 3: 2, 5: None, 6: None}
+
+
+def test_hierarchy_with_repeated_id_still_ends(spark):
+    # Made-up rows: id 1 is both a root and the child of its own child, a loop reachable from a root.
+    df = spark.createDataFrame([(1, None), (2, 1), (1, 2), (3, 2)], "id int, parent int")
+    got = sorted((r.id, r.depth) for r in hierarchy_paths(df, "id", "parent").collect())
+    assert got == [(1, 0), (2, 1), (3, 2)]
