@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.relational import top_k_with_ties
 from larkspur.operators.scalars import attach_totals
 
 
@@ -225,3 +226,26 @@ def retention_ratio(df: DataFrame, account: str, user: str, ts: str, a, b) -> Da
     )
     ratio = F.when(F.coalesce(F.col("__ra"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(F.col("__rb") / F.col("__ra"))
     return per.select(account, F.coalesce(ratio, F.lit(0.0)).alias("retention_ratio"))
+
+
+def leader_detail(items: DataFrame, flags: DataFrame, key: str, flag_id: str, reviewed: Column, k: int = 1) -> DataFrame:
+    """For the entities with the most flags (ties kept), the number of flags and how many were reviewed.
+
+    Flags with a NULL id are ignored. Counting is one grouped pass; the
+    leaders are the rows at or above the k-th largest count.
+    """
+    counted = (
+        items.select(key).distinct()
+        .join(flags.filter(F.col(flag_id).isNotNull()), key)
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("flags"), F.count_if(reviewed).alias("reviewed"))
+    )
+    return top_k_with_ties(counted, "flags", k)
+
+
+def dominant_segment(df: DataFrame, segment: str, user: str, cond: Column, share: float = 0.5) -> DataFrame:
+    """The segment(s) with the most users for whom at least ``share`` of their events meet ``cond``."""
+    per_user = df.groupBy(user).agg((F.count_if(cond) / F.count(F.lit(1))).alias("__share"))
+    qualified = per_user.filter(F.col("__share") >= share).select(user)
+    users = df.join(qualified, user, "left_semi").groupBy(segment).agg(F.countDistinct(user).alias("users"))
+    return top_k_with_ties(users, "users", 1)

@@ -169,3 +169,24 @@ def test_top_growth_and_retention_ratio(spark, base):
                    FROM a JOIN l USING (device, user_id) GROUP BY 1)
              SELECT device, coalesce(CASE WHEN coalesce(ra, 0) = 0 THEN 0.0 ELSE rb / ra END, 0.0) FROM r"""
     assert_same(got, duck(b), sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_leader_detail_and_dominant_segment(spark, base):
+    b = data_dir(base)
+    imp = read_table(spark, b, "ad_impressions")
+    clicks = read_table(spark, b, "ad_clicks")
+    got = agg.leader_detail(imp, clicks, "impression_id", "click_id", F.col("user_id").isNotNull(), 3)
+    sql = """WITH c AS (SELECT i.impression_id, count(*) flags, count(*) FILTER (WHERE c.user_id IS NOT NULL) reviewed
+                        FROM (SELECT DISTINCT impression_id FROM ad_impressions) i JOIN ad_clicks c USING (impression_id)
+                        WHERE c.click_id IS NOT NULL GROUP BY 1)
+             SELECT * FROM c WHERE flags >= (SELECT min(flags) FROM (SELECT flags FROM c ORDER BY flags DESC LIMIT 3))"""
+    assert_same(got, duck(b), sql)
+    ev = read_table(spark, b, "web_events").filter(F.col("user_id").isNotNull())
+    got = agg.dominant_segment(ev, "device", "user_id", F.lower(F.trim("event_type")) == "page_view", 0.5)
+    sql = """WITH u AS (SELECT user_id FROM web_events WHERE user_id IS NOT NULL GROUP BY 1
+                        HAVING count(*) FILTER (WHERE lower(trim(event_type)) = 'page_view') * 1.0 / count(*) >= 0.5),
+             s AS (SELECT device, count(DISTINCT user_id) users FROM web_events WHERE user_id IN (SELECT user_id FROM u)
+                   GROUP BY 1)
+             SELECT * FROM s WHERE users = (SELECT max(users) FROM s)"""
+    assert_same(got, duck(b), sql)
