@@ -269,3 +269,22 @@ def middle_rows(df: DataFrame, order: str, tie_break: str, buckets: int = 64) ->
     numbered = positions(with_stats, [], bucket, [F.col(order), F.col(tie_break)], out="__pos")
     half = F.floor(F.col("__n") / 2)
     return numbered.filter((F.col("__pos") == half) | (F.col("__pos") == half + 1)).drop("__pos", "__lo", "__hi", "__n")
+
+
+def nearest_k(df: DataFrame, vector: str, query: Sequence[float], k: int, id_col: str) -> DataFrame:
+    """The ``k`` rows whose vectors are nearest ``query`` by squared Euclidean distance (ties by id).
+
+    The distance is a JVM-side array expression; the cut is a top-k sort, so
+    each task keeps only its k best before one small merge. Rows whose vector
+    length differs from the query's are left out.
+    """
+    q = F.array(*[F.lit(float(x)) for x in query])
+    diffs = F.zip_with(F.col(vector), q, lambda a, b: (a.cast("double") - b) * (a.cast("double") - b))
+    dist = F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+    fits = F.size(F.col(vector)) == len(query)
+    return (
+        df.filter(fits)
+        .withColumn("distance", dist)
+        .orderBy(F.col("distance"), F.col(id_col))
+        .limit(k)
+    )

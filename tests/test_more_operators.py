@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions import columns as cols
 from larkspur.operators import changes, joins, text_groups
+from larkspur.operators.relational import nearest_k
 from larkspur.sources.tables import read_table
 from tests.compare import assert_same, data_dir, duck
 
@@ -125,3 +126,16 @@ def test_merge_rows_update_insert_delete(spark):
         changes.merge_rows(target, dup, ["k"])
     upd = changes.update_delete(target, {"v": F.col("v") + 1}, F.col("v") > 15, F.col("v") == 41)
     assert sorted(tuple(r) for r in upd.collect()) == [(1, "a", 10), (2, "b", 21), (3, "c", None)]
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_nearest_k_matches_brute_force(spark, base):
+    emb = read_table(spark, data_dir(base), "embeddings").filter(F.col("embedding").isNotNull())
+    rows = [(r["vec_id"], list(r["embedding"])) for r in emb.collect()]
+    query = rows[len(rows) // 2][1]
+    got = [(r["vec_id"], round(r["distance"], 4)) for r in nearest_k(emb, "embedding", query, 5, "vec_id").collect()]
+    brute = sorted(
+        ((vid, sum((float(a) - float(b)) ** 2 for a, b in zip(v, query))) for vid, v in rows if len(v) == len(query)),
+        key=lambda t: (t[1], t[0]),
+    )[:5]
+    assert got == [(vid, round(d, 4)) for vid, d in brute]
