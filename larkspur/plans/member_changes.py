@@ -22,6 +22,7 @@ from larkspur.operators.changes import (
     visible,
 )
 from larkspur.session import fresh_dir
+from larkspur.sources.keyed import read_as_of, read_current, upsert_batch
 from larkspur.sources.tables import read_table
 from larkspur.sources.versions import read_version, versions, write_version
 
@@ -92,14 +93,34 @@ def version_batches(ch: DataFrame, per_batch: int) -> list[tuple[int, int]]:
 
 
 def apply_scd2_batch(history_root: str, batch: DataFrame, batch_number: int) -> None:
-    """Merge one micro-batch of changes into the stored history; every 10th batch is compacted."""
+    """Merge one micro-batch of changes into the stored history.
+
+    Closed versions never change again, so each batch appends the versions it
+    closes under ``closed/batch_id=<n>``; active versions (one per member) live
+    in a keyed store where the batch writes only the members it touched, and
+    every 10th batch compacts. A batch reads the active versions as they stood
+    before it, so running it again rewrites the same output.
+    """
     spark = batch.sparkSession
-    existing = versions(spark, history_root)
-    history = read_version(spark, history_root) if existing else None
-    merged = scd2_merge(history, batch, ["member_id"], ATTRS, "seq", "changed_at")
-    if batch_number % COMPACT_EVERY == 0:
-        merged = merged.repartition(max(1, spark.sparkContext.defaultParallelism // 4), "member_id")
-    write_version(merged, history_root)
+    root = history_root.rstrip("/")
+    prior = read_as_of(spark, f"{root}/active", ["member_id"], batch_number - 1)
+    touched = None if prior is None else prior.join(batch.select("member_id").distinct(), "member_id", "left_semi")
+    merged = scd2_merge(touched, batch, ["member_id"], ATTRS, "seq", "changed_at").persist()
+    merged.filter(~F.col("is_active")).write.mode("overwrite").parquet(f"{root}/closed/batch_id={batch_number}")
+    upsert_batch(merged.filter(F.col("is_active")), f"{root}/active", ["member_id"], batch_number, COMPACT_EVERY)
+    merged.unpersist()
+
+
+def read_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """Every stored version: the closed ones and the current active one per member."""
+    root = history_root.rstrip("/")
+    active = read_current(spark, f"{root}/active", ["member_id"])
+    closed_dir = f"{root}/closed"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(closed_dir)
+    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return active
+    closed = spark.read.parquet(closed_dir).drop("batch_id").select(*active.columns)
+    return closed.unionByName(active)
 
 
 def member_scd2_history(spark: SparkSession, base_dir: str, per_batch: int = 10, table_dir: str | None = None) -> DataFrame:
@@ -108,7 +129,7 @@ def member_scd2_history(spark: SparkSession, base_dir: str, per_batch: int = 10,
     root = table_dir or fresh_dir(spark, "member_scd2_history")
     for n, (lo, hi) in enumerate(version_batches(ch, per_batch), start=1):
         apply_scd2_batch(root, ch.filter((F.col("version") >= lo) & (F.col("version") <= hi)), n)
-    return read_version(spark, root).select(
+    return read_history(spark, root).select(
         "member_id", "version", *ATTRS, "valid_from", "valid_to", "is_active"
     )
 
@@ -131,14 +152,21 @@ FROM o WINDOW w AS (PARTITION BY member_id ORDER BY seq)
 # --------------------------------------------------------------------------- CDC apply and time travel
 
 def member_apply_cdc(spark: SparkSession, base_dir: str, per_batch: int = 10, table_dir: str | None = None) -> DataFrame:
-    """Current members after applying the feed incrementally; tombstones are stored, hidden on read."""
+    """Current members after applying the feed incrementally; tombstones are stored, hidden on read.
+
+    Each batch reads the stored rows of only the members it changes and
+    writes their new rows to a keyed store (deltas merged on read, compacted
+    every 10th batch), so a batch costs its own size, not the table's.
+    """
     ch = changes(spark, base_dir)
     root = table_dir or fresh_dir(spark, "member_apply_cdc")
-    for lo, hi in version_batches(ch, per_batch):
+    for n, (lo, hi) in enumerate(version_batches(ch, per_batch), start=1):
         batch = ch.filter((F.col("version") >= lo) & (F.col("version") <= hi))
-        current = read_version(spark, root) if versions(spark, root) else None
-        write_version(apply_cdc(current, batch, ["member_id"], "seq", F.col("operation") == "DELETE", ATTRS), root)
-    return visible(read_version(spark, root)).select("member_id", *ATTRS, "last_seq")
+        prior = read_as_of(spark, root, ["member_id"], n - 1)
+        touched = None if prior is None else prior.join(batch.select("member_id").distinct(), "member_id", "left_semi")
+        folded = apply_cdc(touched, batch, ["member_id"], "seq", F.col("operation") == "DELETE", ATTRS)
+        upsert_batch(folded, root, ["member_id"], n, COMPACT_EVERY)
+    return visible(read_current(spark, root, ["member_id"])).select("member_id", *ATTRS, "last_seq")
 
 
 MEMBER_APPLY_CDC_SQL = f"""

@@ -71,3 +71,9 @@ def read_current(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFra
     if state is None:
         raise FileNotFoundError(f"no stored rows under {root}")
     return state.drop(BATCH)
+
+
+def read_as_of(spark: SparkSession, root: str, keys: Sequence[str], upto: int) -> DataFrame | None:
+    """The newest row of every key as stored by batches up to ``upto``, or None before any batch."""
+    state = _state(spark, root, keys, upto=upto)
+    return None if state is None else state.drop(BATCH)

@@ -53,6 +53,8 @@ def test_scd2_replayed_batch_changes_nothing(spark, tmp_path):
     root = str(tmp_path)
     mc.apply_scd2_batch(root, ch.filter(F.col("version") <= 30), 1)
     mc.apply_scd2_batch(root, ch.filter(F.col("version") > 30), 2)
-    once = mc.read_version(spark, root).collect()
+    once = mc.read_history(spark, root).collect()
     mc.apply_scd2_batch(root, ch.filter(F.col("version") > 30), 3)
-    assert sorted(once) == sorted(mc.read_version(spark, root).collect())
+    assert sorted(once) == sorted(mc.read_history(spark, root).collect())
+    mc.apply_scd2_batch(root, ch.filter(F.col("version") > 30), 2)
+    assert sorted(once) == sorted(mc.read_history(spark, root).collect())
