@@ -103,12 +103,15 @@ def apply_scd2_batch(history_root: str, batch: DataFrame, batch_number: int) ->
     """
     spark = batch.sparkSession
     root = history_root.rstrip("/")
+    # Used twice (the members it touches, and the merge): computed once.
+    batch = batch.persist()
     prior = read_as_of(spark, f"{root}/active", ["member_id"], batch_number - 1)
     touched = None if prior is None else prior.join(batch.select("member_id").distinct(), "member_id", "left_semi")
     merged = scd2_merge(touched, batch, ["member_id"], ATTRS, "seq", "changed_at").persist()
     merged.filter(~F.col("is_active")).write.mode("overwrite").parquet(f"{root}/closed/batch_id={batch_number}")
     upsert_batch(merged.filter(F.col("is_active")), f"{root}/active", ["member_id"], batch_number, COMPACT_EVERY)
     merged.unpersist()
+    batch.unpersist()
 
 
 def read_history(spark: SparkSession, history_root: str) -> DataFrame:
@@ -161,11 +164,12 @@ def member_apply_cdc(spark: SparkSession, base_dir: str, per_batch: int = 10, ta
     ch = changes(spark, base_dir)
     root = table_dir or fresh_dir(spark, "member_apply_cdc")
     for n, (lo, hi) in enumerate(version_batches(ch, per_batch), start=1):
-        batch = ch.filter((F.col("version") >= lo) & (F.col("version") <= hi))
+        batch = ch.filter((F.col("version") >= lo) & (F.col("version") <= hi)).persist()
         prior = read_as_of(spark, root, ["member_id"], n - 1)
         touched = None if prior is None else prior.join(batch.select("member_id").distinct(), "member_id", "left_semi")
         folded = apply_cdc(touched, batch, ["member_id"], "seq", F.col("operation") == "DELETE", ATTRS)
         upsert_batch(folded, root, ["member_id"], n, COMPACT_EVERY)
+        batch.unpersist()
     return visible(read_current(spark, root, ["member_id"])).select("member_id", *ATTRS, "last_seq")
 
 
