@@ -213,3 +213,27 @@ def common_ancestor(paths: DataFrame, pairs: DataFrame, id_col: str, a: str, b:
     depth = F.size(same)
     lca = F.when(depth > 0, F.element_at(F.col("__ca"), depth))
     return both.select(a, b, lca.alias("ancestor"))
+
+
+def grid_regions(cells: DataFrame, x: str, y: str, width: int, height: int) -> DataFrame:
+    """Four-neighbour regions of active cells: region id, area and whether it touches the grid border.
+
+    Neighbour edges come from equi-joins on shifted coordinates (right and
+    down neighbours only, each edge once), and regions are the connected
+    components of that graph; cell ids are ``y * width + x``. The grid spans
+    ``0 <= x < width`` and ``0 <= y < height``.
+    """
+    c = cells.select(F.col(x).alias("__x"), F.col(y).alias("__y")).distinct().withColumn(
+        "__id", F.col("__y").cast("long") * width + F.col("__x")
+    )
+    right = c.alias("a").join(
+        c.alias("b"), (F.col("b.__x") == F.col("a.__x") + 1) & (F.col("b.__y") == F.col("a.__y"))
+    ).select(F.col("a.__id").alias("s"), F.col("b.__id").alias("d"))
+    down = c.alias("a").join(
+        c.alias("b"), (F.col("b.__x") == F.col("a.__x")) & (F.col("b.__y") == F.col("a.__y") + 1)
+    ).select(F.col("a.__id").alias("s"), F.col("b.__id").alias("d"))
+    labels = connected_components(c.select("__id"), right.unionByName(down), "__id", "s", "d")
+    edge = (F.col("__x") == 0) | (F.col("__y") == 0) | (F.col("__x") == width - 1) | (F.col("__y") == height - 1)
+    return c.join(labels, "__id").groupBy(F.col("component_id").alias("region_id")).agg(
+        F.count(F.lit(1)).alias("area"), F.max(edge).alias("touches_border")
+    )

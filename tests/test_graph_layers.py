@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators.graphs import common_ancestor, dependency_layers, hierarchy_paths
+from larkspur.operators.graphs import common_ancestor, dependency_layers, grid_regions, hierarchy_paths
 from larkspur.sources.tables import read_table
 from tests.compare import assert_same, data_dir, duck
 
@@ -61,3 +61,28 @@ def test_common_ancestor(spark, base):
     pairs = staff.select(F.col("emp_id").alias("a"), (F.col("emp_id") + 7).alias("b"))
     got = common_ancestor(paths, pairs, "emp_id", "a", "b")
     assert_same(got, duck(b), ANCESTOR_SQL)
+
+
+def test_grid_regions_match_flood_fill(spark):
+    # Made-up grid: cells active where a fixed arithmetic pattern says so, odd shapes included.
+    width, height = 23, 17
+    active = {(x, y) for x in range(width) for y in range(height) if (x * 7 + y * 3 + x * y) % 5 < 2}
+    cells = spark.createDataFrame(sorted(active), "x int, y int")
+    got = {(r["region_id"], r["area"], r["touches_border"]) for r in grid_regions(cells, "x", "y", width, height).collect()}
+    seen, want = set(), set()
+    for start in sorted(active, key=lambda c: (c[1], c[0])):
+        if start in seen:
+            continue
+        stack, region = [start], []
+        seen.add(start)
+        while stack:
+            cx, cy = stack.pop()
+            region.append((cx, cy))
+            for nb in ((cx + 1, cy), (cx - 1, cy), (cx, cy + 1), (cx, cy - 1)):
+                if nb in active and nb not in seen:
+                    seen.add(nb)
+                    stack.append(nb)
+        rid = min(cy * width + cx for cx, cy in region)
+        border = any(cx in (0, width - 1) or cy in (0, height - 1) for cx, cy in region)
+        want.add((rid, len(region), border))
+    assert got == want
