@@ -237,3 +237,39 @@ def grid_regions(cells: DataFrame, x: str, y: str, width: int, height: int) -> D
     return c.join(labels, "__id").groupBy(F.col("component_id").alias("region_id")).agg(
         F.count(F.lit(1)).alias("area"), F.max(edge).alias("touches_border")
     )
+
+
+def conversion_rates(rates: DataFrame, pairs: DataFrame, frm: str, to: str, rate: str, max_rounds: int = 200) -> DataFrame:
+    """Rate from ``frm`` to ``to`` for each pair, through chains of given ratios; NULL when unconnected.
+
+    Each ratio also gives its inverse. From every source unit named in
+    ``pairs`` a breadth-first walk multiplies ratios along the edges, one join
+    per round, keeping the first rate found for each reached unit (ratios are
+    assumed consistent, so any path gives the same rate). A unit converts to
+    itself at 1 when it appears in any ratio.
+    """
+    e = rates.select(F.col(frm).alias("__a"), F.col(to).alias("__b"), F.col(rate).cast("double").alias("__r"))
+    edges = _cut(
+        e.unionByName(e.select(F.col("__b").alias("__a"), F.col("__a").alias("__b"), (1.0 / F.col("__r")).alias("__r")))
+        .filter(F.col("__r").isNotNull())
+    )
+    units = edges.select(F.col("__a").alias("__u")).distinct()
+    sources = pairs.select(F.col(frm).alias("__src")).distinct().join(
+        units.withColumnRenamed("__u", "__src"), "__src", "left_semi"
+    )
+    frontier = _cut(sources.select("__src", F.col("__src").alias("__u"), F.lit(1.0).alias("__rate")))
+    reached = frontier
+    for _ in range(max_rounds):
+        if frontier.isEmpty():
+            break
+        step = frontier.join(edges.withColumnRenamed("__a", "__u"), "__u").select(
+            "__src", F.col("__b").alias("__u"), (F.col("__rate") * F.col("__r")).alias("__rate")
+        )
+        fresh = step.join(reached.select("__src", "__u"), ["__src", "__u"], "left_anti")
+        fresh = fresh.groupBy("__src", "__u").agg(F.first("__rate").alias("__rate"))
+        frontier = _cut(fresh)
+        reached = _cut(reached.unionByName(frontier))
+    else:
+        raise NoConvergence(f"conversion chains longer than {max_rounds}")
+    found = reached.select(F.col("__src").alias(frm), F.col("__u").alias(to), F.col("__rate").alias(rate))
+    return pairs.select(frm, to).join(found, [frm, to], "left")

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators.graphs import common_ancestor, dependency_layers, grid_regions, hierarchy_paths
+from larkspur.operators.graphs import (
+    common_ancestor,
+    conversion_rates,
+    dependency_layers,
+    grid_regions,
+    hierarchy_paths,
+)
 from larkspur.sources.tables import read_table
 from tests.compare import assert_same, data_dir, duck
 
@@ -86,3 +92,22 @@ def test_grid_regions_match_flood_fill(spark):
         border = any(cx in (0, width - 1) or cy in (0, height - 1) for cx, cy in region)
         want.add((rid, len(region), border))
     assert got == want
+
+
+def test_conversion_rates_match_path_products(spark):
+    # Made-up unit ratios: a chain, a branch and a separate island; one pair asks across islands.
+    given = [("km", "m", 1000.0), ("m", "cm", 100.0), ("cm", "mm", 10.0), ("km", "mile", 0.621371),
+             ("kg", "g", 1000.0)]
+    rates = spark.createDataFrame(given, "src string, dst string, rate double")
+    asks = [("km", "mm"), ("mm", "km"), ("mile", "cm"), ("g", "kg"), ("km", "g"), ("km", "km"), ("lb", "kg")]
+    pairs = spark.createDataFrame(asks, "src string, dst string")
+    got = {(r["src"], r["dst"]): r["rate"] for r in conversion_rates(rates, pairs, "src", "dst", "rate").collect()}
+    want = {
+        ("km", "mm"): 1e6, ("mm", "km"): 1e-6, ("mile", "cm"): 100000.0 / 0.621371, ("g", "kg"): 0.001,
+        ("km", "g"): None, ("km", "km"): 1.0, ("lb", "kg"): None,
+    }
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (got[k] is None) == (v is None), k
+        if v is not None:
+            assert abs(got[k] - v) <= 1e-9 * abs(v), k
