@@ -38,3 +38,53 @@ def common_prefix(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     mismatch = F.filter(idx, lambda i: (i <= n) & (F.substring(lo, i, 1) != F.substring(hi, i, 1)))
     length = F.when(n == 0, 0).otherwise(F.coalesce(F.array_min(mismatch) - 1, n))
     return ends.withColumn("__n", length).select(*keys, F.expr("substring(__lo, 1, __n)").alias("prefix"))
+
+
+def vocabulary_lookup(vocab: DataFrame, word: str, patterns: DataFrame, pattern: str, mode: str) -> DataFrame:
+    """For each pattern, whether any vocabulary word matches it and how many do.
+
+    ``mode`` is ``exact`` (the whole word), ``prefix`` (the word starts with
+    the pattern) or ``wildcard`` (same length, ``.`` matches any one
+    character). Exact patterns are an equi-join; prefix patterns meet the
+    words' own prefixes (one row per prefix length) in an equi-join; wildcard
+    patterns join on length and the literal text before their first ``.``,
+    then check the rest character by character.
+    """
+    words = vocab.select(F.col(word).alias("__w")).filter(F.col("__w").isNotNull()).distinct()
+    pats = patterns.select(F.col(pattern).alias("__p"), F.lower(F.col(mode)).alias("__m")).filter(
+        F.col("__p").isNotNull()
+    ).distinct()
+    exact = pats.filter(F.col("__m") == "exact").join(words, F.col("__p") == F.col("__w")).select("__p", "__m", "__w")
+    prefixes = words.select(
+        "__w", F.explode(F.sequence(F.lit(1), F.greatest(F.length("__w"), F.lit(1)))).alias("__n")
+    ).select("__w", F.expr("substring(__w, 1, __n)").alias("__pre"))
+    prefix = pats.filter(F.col("__m") == "prefix").join(prefixes, F.col("__p") == F.col("__pre")).select(
+        "__p", "__m", "__w"
+    )
+    wild = pats.filter(F.col("__m") == "wildcard").withColumns(
+        {
+            "__len": F.length("__p"),
+            "__lit": F.expr("substring(__p, 1, CASE WHEN instr(__p, '.') = 0 THEN length(__p) ELSE instr(__p, '.') - 1 END)"),
+        }
+    )
+    sized = words.withColumn("__len", F.length("__w"))
+    idx = F.sequence(F.lit(1), F.greatest(F.col("__len"), F.lit(1)))
+    same = F.forall(
+        idx,
+        lambda i: (F.substring(F.col("__p"), i, 1) == F.lit(".")) | (F.substring(F.col("__p"), i, 1) == F.substring(F.col("__w"), i, 1)),
+    )
+    wildcard = (
+        wild.join(sized, "__len")
+        .filter(F.expr("substring(__w, 1, length(__lit))") == F.col("__lit"))
+        .filter(same)
+        .select("__p", "__m", "__w")
+    )
+    hits = exact.unionByName(prefix).unionByName(wildcard).groupBy("__p", "__m").agg(
+        F.countDistinct("__w").alias("matches")
+    )
+    return pats.join(hits, ["__p", "__m"], "left").select(
+        F.col("__p").alias(pattern),
+        F.col("__m").alias(mode),
+        (F.coalesce("matches", F.lit(0)) > 0).alias("matched"),
+        F.coalesce("matches", F.lit(0)).alias("matches"),
+    )

@@ -1,6 +1,7 @@
 """Column helpers, text groups, join patterns and MERGE against DuckDB or brute force."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,27 @@ def test_nearest_k_matches_brute_force(spark, base):
         key=lambda t: (t[1], t[0]),
     )[:5]
     assert got == [(vid, round(d, 4)) for vid, d in brute]
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_vocabulary_lookup_matches_brute_force(spark, base):
+    members = read_table(spark, data_dir(base), "members")
+    words = sorted({r["w"] for r in members.select(F.lower("country").alias("w")).collect() if r["w"]})
+    # Made-up patterns built from the vocabulary itself, plus ones that match nothing.
+    pats = []
+    for w in words[:6]:
+        pats += [(w, "exact"), (w[:2], "prefix"), ("." + w[1:], "wildcard"), (w[:1] + "." * (len(w) - 1), "wildcard")]
+    pats += [("zzzz", "exact"), ("qq", "prefix"), ("..", "wildcard"), (".", "wildcard")]
+    vocab = spark.createDataFrame([(w,) for w in words], "w string")
+    patterns = spark.createDataFrame(pats, "p string, m string")
+    got = {(r["p"], r["m"]): r["matches"] for r in text_groups.vocabulary_lookup(vocab, "w", patterns, "p", "m").collect()}
+
+    def count(p, m):
+        if m == "exact":
+            return sum(w == p for w in words)
+        if m == "prefix":
+            return sum(w.startswith(p) for w in words)
+        rx = re.compile("^" + "".join("." if ch == "." else re.escape(ch) for ch in p) + "$", re.S)
+        return sum(bool(rx.match(w)) for w in words)
+
+    assert got == {(p, m): count(p, m) for p, m in set(pats)}
