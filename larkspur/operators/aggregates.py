@@ -249,3 +249,20 @@ def dominant_segment(df: DataFrame, segment: str, user: str, cond: Column, share
     qualified = per_user.filter(F.col("__share") >= share).select(user)
     users = df.join(qualified, user, "left_semi").groupBy(segment).agg(F.countDistinct(user).alias("users"))
     return top_k_with_ties(users, "users", 1)
+
+
+def prorated_overrun(
+    projects: DataFrame, assignments: DataFrame, staff: DataFrame,
+    project_id: str = "project_id", emp_id: str = "emp_id", salary: str = "salary",
+    budget: str = "budget", start: str = "start_date", end: str = "end_date",
+) -> DataFrame:
+    """Projects whose staff cost, each salary prorated over the project's days, exceeds the budget.
+
+    Cost is ``ceil(sum(salary * days / 365))`` in exact decimals; the two
+    joins are equi-joins, and the sum is a grouped aggregate per project.
+    """
+    days = F.datediff(F.col(end), F.col(start)).cast("decimal(18,6)")
+    share = F.col(salary).cast("decimal(18,2)") * days / F.lit(365).cast("decimal(18,6)")
+    joined = projects.join(assignments, project_id).join(staff, emp_id)
+    cost = joined.groupBy(project_id, budget).agg(F.ceil(F.sum(share)).alias("prorated_cost"))
+    return cost.filter(F.col(budget) < F.col("prorated_cost"))

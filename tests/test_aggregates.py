@@ -190,3 +190,26 @@ def test_leader_detail_and_dominant_segment(spark, base):
                    GROUP BY 1)
              SELECT * FROM s WHERE users = (SELECT max(users) FROM s)"""
     assert_same(got, duck(b), sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_prorated_overrun(spark, base):
+    b = data_dir(base)
+    staff = read_table(spark, b, "staff").select("emp_id", "salary")
+    # Made-up projects over the staff table: ten projects, members assigned by id.
+    projects = spark.createDataFrame(
+        [(p, 20000 + 15000 * p, f"2024-0{1 + p % 3}-01", f"2024-0{4 + p % 5}-15") for p in range(10)],
+        "project_id int, budget int, start_date string, end_date string",
+    ).withColumn("start_date", F.to_date("start_date")).withColumn("end_date", F.to_date("end_date"))
+    assignments = staff.select((F.col("emp_id") % 10).cast("int").alias("project_id"), "emp_id").filter(
+        F.col("emp_id") % 7 == 0
+    )
+    got = agg.prorated_overrun(projects, assignments, staff)
+    con = duck(b)
+    con.register("projects", projects.toPandas())
+    sql = """SELECT p.project_id, p.budget,
+                    ceil(sum(CAST(s.salary AS DECIMAL(18,2)) * CAST(datediff('day', p.start_date, p.end_date) AS DECIMAL(18,6))
+                             / CAST(365 AS DECIMAL(18,6)))) c
+             FROM projects p JOIN (SELECT emp_id % 10 AS project_id, emp_id FROM staff WHERE emp_id % 7 = 0) a USING (project_id)
+             JOIN staff s USING (emp_id) GROUP BY 1, 2 HAVING p.budget < c"""
+    assert_same(got, con, sql)
