@@ -173,3 +173,49 @@ def pair_slots(df: DataFrame, keys: Sequence[str], position: str, value: str) ->
         )
         .filter(F.col("even_value").isNotNull() | F.col("odd_value").isNotNull())
     )
+
+
+def shortest_covering_run(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, required: Sequence[str]
+) -> DataFrame:
+    """Per key, the shortest stretch of consecutive rows holding every required value (with repeats); earliest wins.
+
+    A stretch ending at row j covers value t needed m times when it starts at
+    or before the m-th latest occurrence of t up to j. Running counts per
+    required value give that occurrence's index, an equi-join on (key, index)
+    gives its position, and the stretch starts at the smallest of those
+    positions. Only rows holding a required value can end a shortest stretch.
+    Keys without a covering stretch are left out.
+    """
+    keys = list(keys)
+    need: dict[str, int] = {}
+    for t in required:
+        need[t] = need.get(t, 0) + 1
+    w = Window.partitionBy(*keys).orderBy(*order)
+    numbered = df.select(*keys, *order, value).withColumn("__pos", F.row_number().over(w))
+    upto = Window.partitionBy(*keys).orderBy("__pos").rowsBetween(Window.unboundedPreceding, 0)
+    types = list(need)
+    ends = numbered.select(
+        *keys, "__pos", value, *[F.sum((F.col(value) == t).cast("int")).over(upto).alias(f"__c{i}") for i, t in enumerate(types)]
+    ).filter(F.col(value).isin(types))
+    for i, t in enumerate(types):
+        occ = numbered.filter(F.col(value) == t).select(
+            *keys,
+            F.row_number().over(Window.partitionBy(*keys).orderBy("__pos")).alias(f"__want{i}"),
+            F.col("__pos").alias(f"__p{i}"),
+        )
+        ends = ends.withColumn(f"__want{i}", F.col(f"__c{i}") - need[t] + 1).join(occ, [*keys, f"__want{i}"], "left")
+    starts = [F.col(f"__p{i}") for i in range(len(types))]
+    found = starts[0].isNotNull()
+    start = starts[0]
+    for p in starts[1:]:
+        found = found & p.isNotNull()
+        start = F.least(start, p)
+    runs_ = ends.filter(found).select(*keys, start.alias("run_start"), F.col("__pos").alias("run_end"))
+    best = runs_.groupBy(*keys).agg(
+        F.min_by(F.struct("run_start", "run_end"), F.struct(F.col("run_end") - F.col("run_start"), F.col("run_start"))).alias("__b")
+    )
+    return best.select(
+        *keys, F.col("__b.run_start").alias("run_start"), F.col("__b.run_end").alias("run_end"),
+        (F.col("__b.run_end") - F.col("__b.run_start") + 1).alias("run_length"),
+    )

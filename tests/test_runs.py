@@ -146,3 +146,29 @@ def test_balancing_fastest_and_pair_slots(spark, base):
                SELECT product_id, pos // 2, max(v) FILTER (WHERE pos % 2 = 0), max(v) FILTER (WHERE pos % 2 = 1)
                FROM x GROUP BY 1, 2 HAVING count(v) > 0"""
     assert_same(got, duck(b), brute)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_shortest_covering_run_matches_brute_force(spark, base):
+    b = data_dir(base)
+    m = read_table(spark, b, "stock_moves").select("product_id", "moved_on", "move_id", F.upper(F.trim("move_type")).alias("t"))
+    required = ["IN", "OUT", "OUT"]
+    got = {r["product_id"]: (r["run_start"], r["run_end"], r["run_length"])
+           for r in runs.shortest_covering_run(m, ["product_id"], ["moved_on", "move_id"], "t", required).collect()}
+    seqs = {}
+    for r in m.orderBy("product_id", "moved_on", "move_id").collect():
+        seqs.setdefault(r["product_id"], []).append(r["t"])
+    want = {}
+    for pid, seq in seqs.items():
+        best = None
+        for i in range(len(seq)):
+            for j in range(i, len(seq)):
+                window = seq[i : j + 1]
+                if window.count("IN") >= 1 and window.count("OUT") >= 2:
+                    cand = (j - i, i)
+                    if best is None or cand < best:
+                        best = cand
+                    break
+        if best is not None:
+            want[pid] = (best[1] + 1, best[1] + best[0] + 1, best[0] + 1)
+    assert got == want
