@@ -13,6 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import work_dir
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise into the shared checkpoint folder, cutting the lineage of an iterative step."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def date_spine(df: DataFrame, keys: Sequence[str], date: str, value: str, fill=0) -> DataFrame:
     """Every date from each key's first to last, with the day's summed ``value`` and ``fill`` on missing days."""
@@ -219,3 +227,47 @@ def shortest_covering_run(
         *keys, F.col("__b.run_start").alias("run_start"), F.col("__b.run_end").alias("run_end"),
         (F.col("__b.run_end") - F.col("__b.run_start") + 1).alias("run_length"),
     )
+
+
+def next_higher(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Per row, how many rows later the key's next strictly higher ``value`` comes; 0 if none does.
+
+    Binary lifting over a sparse table of range maxima: ``M_k(i)`` is the
+    maximum of the ``2^k`` values starting at position ``i``, built by joining
+    ``M_k`` to itself shifted by ``2^k``. Each row then jumps from the next
+    position over every block whose maximum is not higher than its value,
+    largest blocks first, landing on the first higher value. Every step is an
+    equi-join on (key, position), so no key is ever handled by one task, and
+    the work is about ``n log n`` rows in ``2 log n`` joins, each checkpointed.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    base = _cut(
+        df.select("*", F.row_number().over(w).cast("long").alias("__pos"), F.col(value).alias("__v"))
+    )
+    longest = base.groupBy(*keys).agg(F.max("__pos").alias("__n")).agg(F.max("__n")).first()[0] or 0
+    levels = [base.select(*keys, "__pos", F.col("__v").alias("__m"))]
+    step = 1
+    while step * 2 <= longest:
+        prev = levels[-1]
+        shifted = prev.select(*keys, (F.col("__pos") - step).alias("__pos"), F.col("__m").alias("__m2"))
+        levels.append(_cut(prev.join(shifted, [*keys, "__pos"], "left").select(
+            *keys, "__pos", F.greatest("__m", F.coalesce("__m2", "__m")).alias("__m")
+        )))
+        step *= 2
+    probe = base.select(*keys, "__pos", "__v", (F.col("__pos") + 1).alias("__p"))
+    for k in range(len(levels) - 1, -1, -1):
+        size = 1 << k
+        block = levels[k].select(*keys, F.col("__pos").alias("__p"), F.col("__m").alias("__bm"), F.lit(True).alias("__in"))
+        # A block inside the key is skipped when nothing in it is higher (all-NULL blocks included).
+        skip = F.col("__in").isNotNull() & (F.col("__bm").isNull() | (F.col("__bm") <= F.col("__v")))
+        probe = _cut(probe.join(block, [*keys, "__p"], "left").select(
+            *keys, "__pos", "__v", F.when(skip, F.col("__p") + size).otherwise(F.col("__p")).alias("__p"),
+        ))
+    last = base.select(*keys, F.col("__pos").alias("__p"), F.col("__v").alias("__pv"))
+    answer = probe.join(last, [*keys, "__p"], "left").select(
+        *keys, "__pos",
+        F.when(F.col("__pv").isNotNull() & (F.col("__pv") > F.col("__v")), F.col("__p") - F.col("__pos"))
+        .otherwise(F.lit(0)).alias("rows_to_higher"),
+    )
+    return base.join(answer, [*keys, "__pos"]).drop("__pos", "__v")

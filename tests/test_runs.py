@@ -172,3 +172,24 @@ def test_shortest_covering_run_matches_brute_force(spark, base):
         if best is not None:
             want[pid] = (best[1] + 1, best[1] + best[0] + 1, best[0] + 1)
     assert got == want
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_next_higher_matches_brute_force(spark, base):
+    b = data_dir(base)
+    daily = _moves(spark, b).groupBy("product_id", "moved_on").agg(F.sum("q").alias("q"))
+    got = {(r["product_id"], r["moved_on"]): r["rows_to_higher"]
+           for r in runs.next_higher(daily, ["product_id"], ["moved_on"], "q").collect()}
+    seqs = {}
+    for r in daily.orderBy("product_id", "moved_on").collect():
+        seqs.setdefault(r["product_id"], []).append((r["moved_on"], r["q"]))
+    want = {}
+    for pid, seq in seqs.items():
+        for i, (day, v) in enumerate(seq):
+            ahead = 0
+            for j in range(i + 1, len(seq)):
+                if v is not None and seq[j][1] is not None and seq[j][1] > v:
+                    ahead = j - i
+                    break
+            want[(pid, day)] = ahead
+    assert got == want
