@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import work_dir
+
 
 def overlap_pairs(
     df: DataFrame,
@@ -92,3 +94,42 @@ def peak_concurrency(df: DataFrame, keys: Sequence[str], start: str, end: str) -
     return running.groupBy(*keys).agg(F.max("active").cast("long").alias("peak")).withColumn(
         "conflict", F.col("peak") > 1
     )
+
+
+def drop_conflicts(df: DataFrame, keys: Sequence[str], id_col: str, start: str, end: str, max_rounds: int = 64) -> DataFrame:
+    """Per key: the size of the largest set of non-overlapping bookings (touching allowed) and how many to drop.
+
+    The greedy choice (earliest end first, then the earliest-ending booking
+    that starts at or after the last end) is optimal. Each booking's
+    successor -- the earliest-ending booking starting at or after its end --
+    comes from one sorted pass carrying a running ``min_by``; the chain length
+    from the first choice is then found by pointer jumping (each round an
+    equi-join on (key, id), so the number of rounds grows with the log of the
+    chain), never walking a key's bookings one by one.
+    """
+    keys = list(keys)
+    b = df.select(*keys, F.col(id_col).alias("__id"), F.col(start).alias("__s"), F.col(end).alias("__e")).filter(
+        F.col("__s").isNotNull() & F.col("__e").isNotNull()
+    )
+    have = b.select(*keys, F.col("__s").alias("__x"), F.lit(0).alias("__q"), "__id", "__e")
+    ask = b.select(*keys, F.col("__e").alias("__x"), F.lit(1).alias("__q"), "__id", F.lit(None).cast(b.schema["__e"].dataType).alias("__e"))
+    w = Window.partitionBy(*keys).orderBy(F.col("__x").desc(), F.col("__q")).rowsBetween(Window.unboundedPreceding, 0)
+    succ = have.unionByName(ask).withColumn(
+        "__next", F.min_by(F.when(F.col("__q") == 0, F.struct("__e", "__id")), F.when(F.col("__q") == 0, F.struct("__e", "__id"))).over(w)
+    ).filter(F.col("__q") == 1).select(*keys, "__id", F.col("__next.__id").alias("__nx"))
+    chain = succ.select(*keys, "__id", "__nx", F.lit(1).cast("long").alias("__d"))
+    for _ in range(max_rounds):
+        work_dir(chain.sparkSession)
+        chain = chain.checkpoint(eager=True)
+        if chain.filter(F.col("__nx").isNotNull()).isEmpty():
+            break
+        jump = chain.select(*keys, F.col("__id").alias("__nx"), F.col("__nx").alias("__nx2"), F.col("__d").alias("__d2"))
+        chain = chain.join(jump, [*keys, "__nx"], "left").select(
+            *keys, "__id", F.col("__nx2").alias("__nx"), (F.col("__d") + F.coalesce("__d2", F.lit(0))).alias("__d")
+        )
+    else:
+        raise RuntimeError("booking chains did not resolve")
+    first = b.groupBy(*keys).agg(F.min_by("__id", F.struct("__e", "__id")).alias("__id"), F.count(F.lit(1)).alias("__n"))
+    return first.join(chain, [*keys, "__id"]).select(
+        *keys, F.col("__d").alias("kept"), (F.col("__n") - F.col("__d")).alias("dropped")
+    )

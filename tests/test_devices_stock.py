@@ -2,8 +2,10 @@
 
 import pytest
 
+from larkspur.operators.intervals import drop_conflicts
 from larkspur.plans import devices as dv
 from larkspur.plans import stock as st
+from larkspur.sources.tables import read_table
 from tests.compare import assert_same, data_dir, duck
 
 CASES = [
@@ -25,3 +27,22 @@ def test_matches_reference(spark, job, sql, sf):
     base = data_dir(sf)
     n = assert_same(job(spark, base), duck(base), sql)
     assert n > 0
+
+
+@pytest.mark.parametrize("base", ["sf0.01", "odd"])
+def test_drop_conflicts_matches_greedy(spark, base):
+    visits = read_table(spark, data_dir(base), "device_service")
+    got = {r["device_id"]: (r["kept"], r["dropped"])
+           for r in drop_conflicts(visits, ["device_id"], "service_id", "started_at", "ended_at").collect()}
+    per = {}
+    for r in visits.collect():
+        if r["started_at"] is not None and r["ended_at"] is not None:
+            per.setdefault(r["device_id"], []).append((r["ended_at"], r["service_id"], r["started_at"]))
+    want = {}
+    for dev, rows in per.items():
+        kept, last = 0, None
+        for e, _, s in sorted(rows):
+            if last is None or s >= last:
+                kept, last = kept + 1, e
+        want[dev] = (kept, len(rows) - kept)
+    assert got == want
