@@ -54,3 +54,14 @@ def row_hash(columns: Sequence[str]) -> Column:
         v = F.col(c).cast("string")
         parts.append(F.when(v.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.length(v).cast("string"), F.lit(":"), v)))
     return F.sha2(F.concat_ws("|", *parts), 256)
+
+
+def conform_schema(df: DataFrame, core: dict[str, str]) -> DataFrame:
+    """Core columns cast to their types (unparseable values become NULL, absent ones are added as NULL),
+    followed by every other column unchanged, in one projection."""
+    present = set(df.columns)
+    typed = [
+        (F.col(c).try_cast(t) if c in present else F.lit(None).cast(t)).alias(c) for c, t in core.items()
+    ]
+    extras = [F.col(c) for c in df.columns if c not in core]
+    return df.select(*typed, *extras)

@@ -164,3 +164,14 @@ def test_vocabulary_lookup_matches_brute_force(spark, base):
         return sum(bool(rx.match(w)) for w in words)
 
     assert got == {(p, m): count(p, m) for p, m in set(pats)}
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_conform_schema(spark, base):
+    b = data_dir(base)
+    landed = read_table(spark, b, "txn_landing")
+    got = cols.conform_schema(landed, {"transaction_id": "string", "amount": "decimal(12,2)", "missing": "int"})
+    assert got.columns[:3] == ["transaction_id", "amount", "missing"]
+    assert set(got.columns[3:]) == set(landed.columns) - {"transaction_id", "amount"}
+    sql = """SELECT transaction_id, TRY_CAST(amount AS DECIMAL(12,2)), NULL FROM txn_landing"""
+    assert_same(got.select("transaction_id", "amount", "missing"), duck(b), sql)
