@@ -97,39 +97,57 @@ def peak_concurrency(df: DataFrame, keys: Sequence[str], start: str, end: str) -
 
 
 def drop_conflicts(df: DataFrame, keys: Sequence[str], id_col: str, start: str, end: str, max_rounds: int = 64) -> DataFrame:
-    """Per key: the size of the largest set of non-overlapping bookings (touching allowed) and how many to drop.
+    """Every booking with ``kept``: true for a largest set of non-overlapping bookings per key (touching allowed).
 
     The greedy choice (earliest end first, then the earliest-ending booking
     that starts at or after the last end) is optimal. Each booking's
     successor -- the earliest-ending booking starting at or after its end --
-    comes from one sorted pass carrying a running ``min_by``; the chain length
-    from the first choice is then found by pointer jumping (each round an
-    equi-join on (key, id), so the number of rounds grows with the log of the
-    chain), never walking a key's bookings one by one.
+    comes from one sorted pass carrying a running ``min_by``. The kept set is
+    the successor chain from the first choice, found by doubling: jump tables
+    for 1, 2, 4 ... steps are built by joining the table to itself, and the
+    marked set grows through each table in turn, so the rounds grow with the
+    log of the chain and no key's bookings are ever walked one by one.
+    Bookings without a start or end are never kept.
     """
     keys = list(keys)
     b = df.select(*keys, F.col(id_col).alias("__id"), F.col(start).alias("__s"), F.col(end).alias("__e")).filter(
         F.col("__s").isNotNull() & F.col("__e").isNotNull()
     )
-    have = b.select(*keys, F.col("__s").alias("__x"), F.lit(0).alias("__q"), "__id", "__e")
-    ask = b.select(*keys, F.col("__e").alias("__x"), F.lit(1).alias("__q"), "__id", F.lit(None).cast(b.schema["__e"].dataType).alias("__e"))
-    w = Window.partitionBy(*keys).orderBy(F.col("__x").desc(), F.col("__q")).rowsBetween(Window.unboundedPreceding, 0)
-    succ = have.unionByName(ask).withColumn(
-        "__next", F.min_by(F.when(F.col("__q") == 0, F.struct("__e", "__id")), F.when(F.col("__q") == 0, F.struct("__e", "__id"))).over(w)
-    ).filter(F.col("__q") == 1).select(*keys, "__id", F.col("__next.__id").alias("__nx"))
-    chain = succ.select(*keys, "__id", "__nx", F.lit(1).cast("long").alias("__d"))
+    have = b.select(*keys, F.col("__s").alias("__x"), F.lit(0).alias("__q"), "__id", "__e",
+                    (F.col("__s") == F.col("__e")).cast("int").alias("__zero"))
+    ask = b.select(*keys, F.col("__e").alias("__x"), F.lit(1).alias("__q"), "__id",
+                   F.lit(None).cast(b.schema["__e"].dataType).alias("__e"), F.lit(1).alias("__zero"))
+    # Sweep from the latest time down. At one instant, bookings that start there and last are seen
+    # by every lookup; zero-length bookings only by lookups of smaller ids (greedy order is end, id),
+    # so a booking is never its own successor.
+    order = [F.col("__x").desc(), F.col("__zero"), F.col("__id").desc(), F.col("__q").desc()]
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    cand = F.when(F.col("__q") == 0, F.struct("__e", "__id"))
+    succ = have.unionByName(ask).withColumn("__next", F.min_by(cand, cand).over(w)).filter(F.col("__q") == 1).select(
+        *keys, "__id", F.col("__next.__id").alias("__nx")
+    )
+    jumps = [_cut(succ)]
     for _ in range(max_rounds):
-        work_dir(chain.sparkSession)
-        chain = chain.checkpoint(eager=True)
-        if chain.filter(F.col("__nx").isNotNull()).isEmpty():
+        last = jumps[-1]
+        if last.filter(F.col("__nx").isNotNull()).isEmpty():
             break
-        jump = chain.select(*keys, F.col("__id").alias("__nx"), F.col("__nx").alias("__nx2"), F.col("__d").alias("__d2"))
-        chain = chain.join(jump, [*keys, "__nx"], "left").select(
-            *keys, "__id", F.col("__nx2").alias("__nx"), (F.col("__d") + F.coalesce("__d2", F.lit(0))).alias("__d")
-        )
+        again = last.select(*keys, F.col("__id").alias("__nx"), F.col("__nx").alias("__nx2"))
+        jumps.append(_cut(last.join(again, [*keys, "__nx"], "left").select(*keys, "__id", F.col("__nx2").alias("__nx"))))
     else:
         raise RuntimeError("booking chains did not resolve")
-    first = b.groupBy(*keys).agg(F.min_by("__id", F.struct("__e", "__id")).alias("__id"), F.count(F.lit(1)).alias("__n"))
-    return first.join(chain, [*keys, "__id"]).select(
-        *keys, F.col("__d").alias("kept"), (F.col("__n") - F.col("__d")).alias("dropped")
+    first = b.groupBy(*keys).agg(F.min_by("__id", F.struct("__e", "__id")).alias("__id"))
+    marked = _cut(first)
+    for table in jumps:
+        moved = marked.join(table, [*keys, "__id"]).filter(F.col("__nx").isNotNull()).select(
+            *keys, F.col("__nx").alias("__id")
+        )
+        marked = _cut(marked.unionByName(moved).distinct())
+    flagged = df.join(
+        marked.select(*keys, F.col("__id").alias(id_col), F.lit(True).alias("kept")), [*keys, id_col], "left"
     )
+    return flagged.withColumn("kept", F.coalesce(F.col("kept"), F.lit(False)))
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -32,17 +32,27 @@ def test_matches_reference(spark, job, sql, sf):
 @pytest.mark.parametrize("base", ["sf0.01", "odd"])
 def test_drop_conflicts_matches_greedy(spark, base):
     visits = read_table(spark, data_dir(base), "device_service")
-    got = {r["device_id"]: (r["kept"], r["dropped"])
-           for r in drop_conflicts(visits, ["device_id"], "service_id", "started_at", "ended_at").collect()}
+    got = drop_conflicts(visits, ["device_id"], "service_id", "started_at", "ended_at")
+    assert got.count() == visits.count()
+    kept = {r["service_id"] for r in got.filter("kept").collect()}
     per = {}
     for r in visits.collect():
         if r["started_at"] is not None and r["ended_at"] is not None:
             per.setdefault(r["device_id"], []).append((r["ended_at"], r["service_id"], r["started_at"]))
-    want = {}
-    for dev, rows in per.items():
-        kept, last = 0, None
-        for e, _, s in sorted(rows):
+    want = set()
+    for rows in per.values():
+        last = None
+        for e, sid, s in sorted(rows):
             if last is None or s >= last:
-                kept, last = kept + 1, e
-        want[dev] = (kept, len(rows) - kept)
-    assert got == want
+                want.add(sid)
+                last = e
+    assert kept == want
+
+
+def test_drop_conflicts_with_zero_length_and_touching(spark):
+    # Made-up bookings: touching ends, zero-length ones at shared instants, an overlap and a missing end.
+    rows = [("a", 1, 0, 10), ("a", 2, 10, 10), ("a", 3, 10, 10), ("a", 4, 10, 20), ("a", 5, 5, 15),
+            ("a", 6, 20, 20), ("b", 7, 3, 3), ("b", 8, 3, 3), ("b", 9, 1, None)]
+    df = spark.createDataFrame(rows, "k string, id int, s int, e int")
+    got = {r["id"] for r in drop_conflicts(df, ["k"], "id", "s", "e").filter("kept").collect()}
+    assert got == {1, 2, 3, 4, 6, 7, 8}
