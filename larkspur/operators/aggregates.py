@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.relational import top_k_with_ties
+from larkspur.operators.relational import top_k_with_ties, top_n_per_group
 from larkspur.operators.scalars import attach_totals
 
 
@@ -266,3 +266,24 @@ def prorated_overrun(
     joined = projects.join(assignments, project_id).join(staff, emp_id)
     cost = joined.groupBy(project_id, budget).agg(F.ceil(F.sum(share)).alias("prorated_cost"))
     return cost.filter(F.col(budget) < F.col("prorated_cost"))
+
+
+def main_category_ranking(df: DataFrame, entity: str, category: str, score: str, k: int = 3) -> DataFrame:
+    """Each entity's most frequent category (ties: higher mean score, then name) for entities in the top ``k`` dense ranks of mean score.
+
+    Per (entity, category) counts and means come from one grouped pass; the
+    main category is a rank over each entity's few categories; the leaders are
+    cut with a top-k of distinct mean scores, never a table-wide window.
+    """
+    per = df.filter(F.col(category).isNotNull()).groupBy(entity, category).agg(
+        F.count(F.lit(1)).alias("__n"), F.avg(score).alias("__m")
+    )
+    main = top_n_per_group(
+        per, [entity], [F.col("__n").desc(), F.col("__m").desc_nulls_last(), F.col(category)], 1, "row_number", out="__r"
+    ).select(entity, F.col(category).alias("main_category"))
+    means = df.groupBy(entity).agg(F.avg(score).alias("mean_score")).filter(F.col("mean_score").isNotNull())
+    cut = means.select("mean_score").distinct().orderBy(F.col("mean_score").desc()).limit(k).agg(
+        F.min("mean_score").alias("__cut")
+    )
+    leaders = attach_totals(means, cut).filter(F.col("mean_score") >= F.col("__cut")).drop("__cut")
+    return leaders.join(main, entity)

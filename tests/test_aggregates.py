@@ -213,3 +213,17 @@ def test_prorated_overrun(spark, base):
              FROM projects p JOIN (SELECT emp_id % 10 AS project_id, emp_id FROM staff WHERE emp_id % 7 = 0) a USING (project_id)
              JOIN staff s USING (emp_id) GROUP BY 1, 2 HAVING p.budget < c"""
     assert_same(got, con, sql)
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_main_category_ranking(spark, base):
+    b = data_dir(base)
+    got = agg.main_category_ranking(_moves(spark, b), "product_id", "warehouse", "q", 3)
+    sql = """WITH per AS (SELECT product_id, warehouse, count(*) n, avg(CAST(quantity AS BIGINT)) m FROM stock_moves
+                          WHERE warehouse IS NOT NULL GROUP BY 1, 2),
+             main AS (SELECT product_id, warehouse FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+                          ORDER BY n DESC, m DESC NULLS LAST, warehouse) r FROM per) WHERE r = 1),
+             means AS (SELECT product_id, avg(CAST(quantity AS BIGINT)) ms FROM stock_moves GROUP BY 1 HAVING ms IS NOT NULL),
+             lead AS (SELECT * FROM means WHERE ms >= (SELECT min(ms) FROM (SELECT DISTINCT ms FROM means ORDER BY ms DESC LIMIT 3)))
+             SELECT lead.product_id, lead.ms, main.warehouse FROM lead JOIN main USING (product_id)"""
+    assert_same(got, duck(b), sql)
