@@ -24,7 +24,7 @@ from larkspur.operators.changes import (
 from larkspur.session import fresh_dir
 from larkspur.sources.keyed import read_as_of, read_current, upsert_batch
 from larkspur.sources.tables import read_table
-from larkspur.sources.versions import read_version, versions, write_version
+from larkspur.sources.versions import read_version, write_version
 
 ATTRS = ["full_name", "email", "city", "plan"]
 ATTRS_SQL = "full_name, email, city, plan"

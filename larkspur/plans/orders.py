@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import normalized
-from larkspur.functions.time import utc_date, utc_month, utc_timestamp
+from larkspur.functions.time import utc_month, utc_timestamp
 from larkspur.operators.ordering import global_dense_rank, running_total
 from larkspur.operators.scalars import attach_totals
 from larkspur.session import fresh_dir

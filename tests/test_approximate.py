@@ -1,6 +1,5 @@
 """Approximate jobs: exact columns match, estimates stay within their stated bounds."""
 
-import duckdb
 import pytest
 
 from larkspur.plans import ads, clickstream

@@ -1,7 +1,6 @@
 """Hierarchy and graph jobs against recursive reference SQL, plus hand-built graphs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from larkspur.operators.graphs import connected_components, hierarchy_paths, hop_distance
 from larkspur.plans import copurchase as cp
