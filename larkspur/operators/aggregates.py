@@ -142,9 +142,17 @@ def share_of_population(df: DataFrame, key: str, entity: str, population: DataFr
 
 
 def group_benchmark(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each row beside its group's mean and its difference from it."""
-    mean = F.avg(value).over(Window.partitionBy(*keys))
-    return df.withColumn("group_mean", mean).withColumn("vs_group", F.col(value) - F.col("group_mean"))
+    """Each row beside its group's mean and its difference from it.
+
+    The means are a grouped aggregate (reduced map-side, so a hot group never
+    gathers in one task) joined back null-safely on the group columns; the
+    join side has one row per group, which the planner can broadcast.
+    """
+    means = df.groupBy(*keys).agg(F.avg(value).alias("group_mean"))
+    renamed = means.select(*[F.col(k).alias(f"__g_{k}") for k in keys], "group_mean")
+    cond = [df[k].eqNullSafe(renamed[f"__g_{k}"]) for k in keys]
+    joined = df.join(renamed, cond, "left").drop(*[f"__g_{k}" for k in keys])
+    return joined.withColumn("vs_group", F.col(value) - F.col("group_mean"))
 
 
 def first_period_rows(df: DataFrame, key: str, period: Column | str) -> DataFrame:
