@@ -158,8 +158,11 @@ def group_benchmark(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def first_period_rows(df: DataFrame, key: str, period: Column | str) -> DataFrame:
     """Every row in each key's earliest period."""
     p = F.col(period) if isinstance(period, str) else period
-    marked = df.withColumn("__p", p).withColumn("__first", F.min("__p").over(Window.partitionBy(key)))
-    return marked.filter(F.col("__p") == F.col("__first")).drop("__p", "__first")
+    marked = df.withColumn("__p", p)
+    # A grouped minimum joined back: a hot key is reduced map-side instead of sorted in one task.
+    firsts = marked.groupBy(F.col(key).alias("__k")).agg(F.min("__p").alias("__first"))
+    joined = marked.join(firsts, marked[key].eqNullSafe(firsts["__k"]))
+    return joined.filter(F.col("__p") == F.col("__first")).drop("__p", "__first", "__k")
 
 
 def period_running_percentile(df: DataFrame, keys: Sequence[str], ts: str, value: str) -> DataFrame:

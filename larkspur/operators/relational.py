@@ -167,8 +167,9 @@ def dedup_priority(
 
 def primary_row(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Each key's flagged rows, or its only row when the key has just one."""
-    counted = df.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    return counted.filter(F.coalesce(F.col(flag), F.lit(False)) | (F.col("__n") == 1)).drop("__n")
+    sizes = df.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    counted = df.join(sizes, df[key].eqNullSafe(sizes["__k"]))
+    return counted.filter(F.coalesce(F.col(flag), F.lit(False)) | (F.col("__n") == 1)).drop("__n", "__k")
 
 
 def degree_counts(edges: DataFrame, src: str, dst: str) -> DataFrame:
