@@ -25,7 +25,7 @@ STRETCHES = 4
 
 
 def templates(line: Column) -> Column:
-    """Hashes of the templates of a line: each leaves another quarter of its tokens free."""
+    """Place of a line in the tree: its ``leaf`` and its ``templates``, which each leave another quarter of its tokens free."""
     tokens = F.split(F.regexp_replace(line, "[0-9]+", "0"), " ")
 
     def of(t: Column) -> Column:
@@ -33,13 +33,17 @@ def templates(line: Column) -> Column:
         free = lambda k: (F.floor(n * (k + 1) / STRETCHES) - F.floor(n * k / STRETCHES)).cast("int")
         begin = lambda k: F.floor(n * k / STRETCHES).cast("int") + 1
         parts = F.array(*[F.xxhash64(F.slice(t, begin(F.lit(k)), free(F.lit(k)))) for k in range(STRETCHES)])
-        leaf = F.xxhash64(n, F.slice(t, 1, LEADING))
-        return F.transform(
-            F.array(parts),
-            lambda p: F.array(*[F.xxhash64(leaf, F.lit(k), *[p[j] for j in range(STRETCHES) if j != k]) for k in range(STRETCHES)]),
-        )[0]
+        return F.struct(F.xxhash64(n, F.slice(t, 1, LEADING)).alias("leaf"), parts.alias("parts"))
 
-    return F.transform(F.array(tokens), of)[0]
+    def named(place: Column) -> Column:
+        leaf, parts = place["leaf"], place["parts"]
+        rest = lambda k: [parts[j] for j in range(STRETCHES) if j != k]
+        return F.struct(
+            leaf.alias("leaf"),
+            F.array(*[F.xxhash64(leaf, F.lit(k), *rest(k)) for k in range(STRETCHES)]).alias("templates"),
+        )
+
+    return F.transform(F.transform(F.array(tokens), of), named)[0]
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_tokens: int = MIN_TOKENS) -> DataFrame:
@@ -56,8 +60,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     lines = keyed.select("__doc", "__hash", F.posexplode(F.split(text, "\n")).alias("no", "line")).filter(
         F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= min_tokens - 1
     )
-    places = lines.select("__doc", "__hash", "no", F.explode(templates(F.col("line"))).alias("template"))
-    first = places.groupBy("template").agg(F.min("__doc").alias("first"), F.max("__doc").alias("last")).filter("first < last")
+    placed = lines.select("__doc", "__hash", "no", templates(F.col("line")).alias("at")).select(
+        "__doc", "__hash", "no", "at.leaf", "at.templates"
+    )
+    placed = placed.checkpoint()
+    # only lines under a leaf that several documents reach can share a template
+    places = placed.join(_shared(placed, "leaf").drop("first"), "leaf").select("__doc", "__hash", "no", F.explode("templates").alias("template"))
+    first = _shared(places, "template")
     repeated = (
         places.join(first, "template")
         .filter(F.col("__doc") > F.col("first"))
@@ -73,6 +82,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     )
 
 
+def _shared(places: DataFrame, column: str) -> DataFrame:
+    """Values of a column that several documents have, with the first of those documents."""
+    ends = places.groupBy(column).agg(F.min("__doc").alias("first"), F.max("__doc").alias("last"))
+    return ends.filter("first < last").select(column, "first")
+
+
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without boilerplate lines, and how many went."""
     return drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
