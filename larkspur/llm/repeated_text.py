@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from xxhash import xxh3_64_intdigest
 
 from larkspur.sources.tables import read_table
@@ -104,8 +105,8 @@ def repeated_spans(docs: DataFrame, length: int, reach: int) -> DataFrame:
                     _signed(xxh3_64_intdigest(text[b : b + k - 1 + length], seed=p - b))
                     for b, k, p in zip(begin.tolist(), n.tolist(), pick.tolist())
                 ]
-                parts.append(pd.DataFrame({"core": core, "whole": whole, "doc": doc, "hash": key, "begin": begin, "n": n, "lead": pick - begin}))
-            yield pd.concat(parts)
+                parts.append([np.array(core, np.int64), np.array(whole, np.int64), np.full(len(n), doc), np.full(len(n), key), begin, n, pick - begin])
+            yield pd.DataFrame(dict(zip(("core", "whole", "doc", "hash", "begin", "n", "lead"), map(np.concatenate, zip(*parts)))))
 
     kind = "core long, whole long, doc long, hash long, begin int, n int, lead int"
     every = docs.mapInPandas(runs, kind)
@@ -122,7 +123,8 @@ def repeated_spans(docs: DataFrame, length: int, reach: int) -> DataFrame:
 
     pending = wholes.select("core", "one.*", (F.col("times") == 1).alias("sole"))
     asked = pending.groupBy("doc", "hash").agg(F.collect_list(F.struct("core", "begin", "n", "lead", "sole")).alias("runs"))
-    texts = docs.join(asked, ["doc", "hash"]).dropDuplicates(["doc", "hash"])
+    # a repeated row asks twice, which changes nothing: none of its runs occurs once only
+    texts = docs.join(asked, ["doc", "hash"])
 
     def fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -191,29 +193,27 @@ def remove_repeats(
         hashed.alias("hash"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    plain = keyed.select("doc", "hash", "text")
-    found = repeated_spans(plain, length, reach).groupBy("doc", "hash").agg(F.collect_set(F.struct("begin", "end")).alias("found"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            out = []
-            for doc, body, ranges in zip(rows["doc_id"], rows["text"], rows["found"]):
-                body, spans, kept, at = body.encode(), [], [], 0
-                for r in sorted((r["begin"], r["end"]) for r in (ranges if ranges is not None else ())):
-                    if spans and r[0] <= spans[-1][1]:
-                        spans[-1][1] = max(spans[-1][1], r[1])
-                    else:
-                        spans.append([*r])
-                for b, e in spans:
-                    kept.append(body[at:b])
-                    at = e
-                kept.append(body[at:])
-                out.append((doc, len(body), [{"begin": b, "end": e} for b, e in spans], b"".join(kept)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "spans", "kept"]).astype({"doc_id": "Int64"})
-
-    return keyed.join(found, ["doc", "hash"], "left").select("doc_id", "text", "found").mapInPandas(
-        cut, "doc_id long, n_bytes long, spans array<struct<begin:int,end:int>>, kept binary"
-    )
+    # both joins with the texts read the same columns, so Spark shuffles the texts once
+    found = repeated_spans(keyed, length, reach).groupBy("doc", "hash").agg(F.collect_set(F.struct("begin", "end")).alias("found"))
+
+    @pandas_udf("n_bytes long, spans array<struct<begin:int,end:int>>, kept binary")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        out = []
+        for body, ranges in zip(texts, found):
+            body, spans, kept, at = body.encode(), [], [], 0
+            for r in sorted((r["begin"], r["end"]) for r in (ranges if ranges is not None else ())):
+                if spans and r[0] <= spans[-1][1]:
+                    spans[-1][1] = max(spans[-1][1], r[1])
+                else:
+                    spans.append([*r])
+            for begin, end in spans:
+                kept.append(body[at:begin])
+                at = end
+            kept.append(body[at:])
+            out.append((len(body), [{"begin": b, "end": e} for b, e in spans], b"".join(kept)))
+        return pd.DataFrame(out, columns=["n_bytes", "spans", "kept"])
+
+    return keyed.join(found, ["doc", "hash"], "left").select("doc_id", cut("text", "found").alias("left")).select("doc_id", "left.*")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from xxhash import xxh3_64_intdigest
 
 from larkspur.operators.graphs import connected_components
@@ -120,19 +121,19 @@ def similar_components(
     smallest id reachable by links. Documents without words link with nothing,
     and those without id have no component. One row for each row of ``docs``.
     """
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @pandas_udf("n long, same long, parts array<long>")
+    def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
-        for rows in batches:
-            sets = [shingle_set(t, size, hashes) for t in rows["text"]]
+        for texts in batches:
+            sets = [shingle_set(t, size, hashes) for t in texts]
             yield pd.DataFrame({
-                "doc_id": rows["doc_id"],
                 "n": [len(s) for s in sets],
-                "same": [np.int64(xxh3_64_intdigest(s.tobytes()) - (1 << 63)) for s in sets],
+                "same": [xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets],
                 "parts": [part_signatures(s, percent).view(np.int64) if len(s) else None for s in sets],
             })
 
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    known = plain.mapInPandas(described, "doc_id long, n long, same long, parts array<long>").checkpoint()
+    known = plain.select("doc_id", described("text").alias("set")).select("doc_id", "set.*").checkpoint()
     distinct = (
         known.filter("n > 0 and doc_id is not null")
         .groupBy("same", "n")
