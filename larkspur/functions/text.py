@@ -33,7 +33,7 @@ def valid_email(c: str | Column, domain: str) -> Column:
 
     The match is case-sensitive and anchored; NULL is never valid.
     """
-    pattern = "^[A-Za-z][A-Za-z0-9_.-]*@" + re.escape(domain) + "$"
+    pattern = "^[A-Za-z][A-Za-z0-9_.-]*@" + re.escape(domain) + r"\z"
     return F.coalesce(_col(c).rlike(pattern), F.lit(False))
 
 

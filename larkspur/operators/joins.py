@@ -55,8 +55,8 @@ def feed_top_n(follows: DataFrame, posts: DataFrame, reader: str, author: str, t
     w_author = Window.partitionBy(author).orderBy(F.col(ts).desc())
     recent = posts.withColumn("__r", F.row_number().over(w_author)).filter(F.col("__r") <= n).drop("__r")
     edges = follows.select(F.col(reader), F.col(author)).unionByName(
-        follows.select(F.col(reader), F.col(reader).alias(author)).distinct()
-    ).distinct()
+        follows.select(F.col(reader), F.col(reader).alias(author))
+    ).unionByName(posts.select(F.col(author).alias(reader), F.col(author))).distinct()
     feed = edges.join(recent, author)
     w_reader = Window.partitionBy(reader).orderBy(F.col(ts).desc(), F.col(author))
     return feed.withColumn("rank", F.row_number().over(w_reader)).filter(F.col("rank") <= n)

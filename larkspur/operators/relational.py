@@ -64,9 +64,15 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, descending: bool = True)
 
 
 def nth_highest(df: DataFrame, keys: Sequence[str], value: str, n: int, ascending: bool = False) -> DataFrame:
-    """Per group, the n-th highest (or lowest) distinct value; groups with fewer distinct values give none."""
+    """Per group, the n-th highest (or lowest) distinct value; groups with fewer distinct values give none.
+
+    Without ``keys`` the whole table is one group and always gives one row, of NULL if it has fewer values.
+    """
     distinct = df.select(*keys, value).filter(F.col(value).isNotNull()).distinct()
     o = F.col(value).asc() if ascending else F.col(value).desc()
+    if not keys:
+        last = F.max(value) if ascending else F.min(value)
+        return distinct.orderBy(o).limit(n).agg(F.when(F.count("*") == n, last).alias(value))
     ranked = distinct.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy(o)))
     return ranked.filter(F.col("__r") == n).drop("__r")
 

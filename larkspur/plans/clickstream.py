@@ -134,9 +134,13 @@ def purchase_funnel(spark: SparkSession, base_dir: str, within_micros: int = 30
     )
     w = Window.partitionBy("user_id", "session").orderBy("t")
     t = F.col("t")
+    # Latest first, so the frame only ever grows and each session is read once.
+    latest_first = Window.partitionBy("user_id", "session").orderBy(F.desc("t"))
     with_next = steps.withColumn(
         "next_purchase",
-        F.min(F.when(F.col("kind") == "purchase", t)).over(w.rangeBetween(Window.currentRow, Window.unboundedFollowing)),
+        F.min(F.when(F.col("kind") == "purchase", t)).over(
+            latest_first.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
     ahead = w.rangeBetween(Window.currentRow, within_micros)
     framed = (

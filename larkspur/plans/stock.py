@@ -29,7 +29,11 @@ def stockout_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("product_id").orderBy("day")
     bal = net.withColumn("balance", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     prev = F.lag("balance").over(w)
-    next_positive = F.min(F.when(F.col("balance") > 0, F.col("day"))).over(w.rowsBetween(1, Window.unboundedFollowing))
+    # Latest first, so the frame only ever grows and each product is read once.
+    latest_first = Window.partitionBy("product_id").orderBy(F.desc("day"))
+    next_positive = F.min(F.when(F.col("balance") > 0, F.col("day"))).over(
+        latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    )
     flagged = bal.withColumn("prev_balance", prev).withColumn("recovered", next_positive)
     starts = flagged.filter((F.col("balance") <= 0) & (F.col("prev_balance").isNull() | (F.col("prev_balance") > 0)))
     return starts.select("product_id", F.col("day").alias("out_from"), F.col("recovered").alias("out_until"))

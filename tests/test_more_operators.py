@@ -104,7 +104,8 @@ def test_rank_zip_and_feed(spark, base):
     got = joins.feed_top_n(follows, posts, "reader", "author", "event_time", 3)
     sql = """WITH p AS (SELECT DISTINCT user_id AS author, event_id, event_time FROM web_events WHERE user_id IS NOT NULL),
              e AS (SELECT DISTINCT emp_id AS reader, manager_id AS author FROM staff WHERE manager_id IS NOT NULL
-                   UNION SELECT DISTINCT emp_id, emp_id FROM staff WHERE manager_id IS NOT NULL),
+                   UNION SELECT DISTINCT emp_id, emp_id FROM staff WHERE manager_id IS NOT NULL
+                   UNION SELECT author, author FROM p),
              f AS (SELECT e.reader, p.*, row_number() OVER (PARTITION BY e.reader ORDER BY p.event_time DESC, p.author) rn
                    FROM e JOIN p USING (author))
              SELECT reader, author, event_time FROM f WHERE rn <= 3"""
