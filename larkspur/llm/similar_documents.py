@@ -7,8 +7,8 @@ document's short inverted lists are merged first, and what occurs in enough of
 them is looked up in the long lists by binary search (T-occurrence search with
 divide-skip). No pair of similar texts is missed, and no list of pairs is built.
 
-Exact copies count as one text. A cluster of any size is searched in pairs of
-bounded blocks.
+Exact copies count as one text. A cluster of any size is searched by bands of
+set size, in pairs of bounded blocks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from larkspur.operators.graphs import connected_components
 from larkspur.sources.tables import read_table
 
 BAND = 1.5
-BLOCK = 2_000
+BLOCK = 5_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,24 +140,26 @@ def similar_components(
         .agg(F.min(F.struct("doc_id", "parts")).alias("first"))
         .select("same", "n", F.col("first.doc_id").alias("node"), F.col("first.parts").alias("parts"))
     )
-    parts = distinct.select("node", F.explode("parts").alias("part"))
+    parts = distinct.select("node", F.explode("parts").alias("part")).repartition("part")  # one shuffle for both uses
     shared = parts.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
     touching = parts.join(shared, "part").filter("node > least").select("node", "least").distinct().checkpoint()
     nodes = touching.select("node").union(touching.select(F.col("least").alias("node"))).distinct()
     clusters = connected_components(nodes, touching, "node", "least", "node")
     clusters = clusters.select("node", F.col("component_id").alias("cluster")).checkpoint()
 
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(blocks, "cluster").join(distinct.select("node", "same"), "node")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    texts = plain.join(members.withColumn("block", block), F.col("doc_id") == F.col("node"))
+    members = clusters.join(distinct.select("node", "same", "n"), "node")
+    texts = plain.join(members, F.col("doc_id") == F.col("node"))
+    # similar sets are of similar size: a cluster is searched band by band, and the smaller set visits the larger one's
+    band = lambda n: F.floor(F.log(n) / math.log(BAND) + 1e-9).cast("int")
+    bands = F.explode(F.sequence(band(F.col("n")), band(F.col("n") * 100 / percent))).alias("band")
+    blocks = members.select("cluster", bands).groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
     def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for rows in batches:
             sets = [shingle_set(t, size, hashes).tobytes() for t in rows["text"]]
             held = [xxh3_64_intdigest(s) - (1 << 63) == same for s, same in zip(sets, rows["same"])]
-            yield rows.assign(shingles=sets)[held][["cluster", "blocks", "block", "node", "shingles"]]
+            yield rows.assign(shingles=sets)[held][["cluster", "n", "node", "shingles"]]
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
@@ -167,11 +169,13 @@ def similar_components(
 
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     similar = (
-        texts.mapInPandas(with_sets, "cluster long, blocks int, block int, node long, shingles binary")
-        .select("*", other)
+        texts.mapInPandas(with_sets, "cluster long, n long, node long, shingles binary")
+        .select("*", bands)
+        .join(blocks, ["cluster", "band"])
+        .select("*", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), other)
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .groupBy("cluster", "low", "high")
+        .groupBy("cluster", "band", "low", "high")
         .applyInPandas(links, "src long, dst long")
         .checkpoint()
     )
