@@ -75,9 +75,11 @@ def learn_weights(pages: DataFrame, page: str = "html") -> dict[str, float]:
     labelled = (
         pages.select(F.col(page).alias("page"))
         .filter(F.size(F.regexp_extract_all("page", F.lit(r"(?i)<article[\s>]"), F.lit(0))) == 1)
-        .orderBy(F.xxhash64("page"))
-        .limit(MAX_TRAINING_PAGES)
     )
+    # a share of twice the bound goes into the choice, so it does not gather every page in one task
+    share = max(1, labelled.count() // (2 * MAX_TRAINING_PAGES))
+    order = F.xxhash64("page")
+    labelled = labelled.filter(F.pmod(order, F.lit(share)) == 0).orderBy(order).limit(MAX_TRAINING_PAGES)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
