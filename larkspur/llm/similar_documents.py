@@ -28,6 +28,7 @@ from larkspur.sources.tables import read_table
 
 BAND = 1.5
 BLOCK = 5_000
+PARTS_AT_ONCE = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,18 +58,22 @@ def shingle_set(text: str | None, size: int, hashes: _WordHashes) -> np.ndarray:
     return np.unique(runs)
 
 
+def _set_hash(shingles: np.ndarray) -> int:
+    return xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+
+
 def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, for each size band in which a similar set as large or larger may lie.
 
-    In a band of sets of at most ``top`` elements, similar sets differ in at
-    most ``top * (100 - percent) / percent`` elements, and one part more than
-    that leaves a part without difference.
+    Similar sets differ in at most a share ``(100 - percent) / (100 + percent)``
+    of their summed sizes, which in a band are ``top`` each at most. One part
+    more than that leaves a part without difference.
     """
     n, found = len(shingles), []
     band = lambda m: int(math.log(m) / math.log(BAND) + 1e-9)
     for b in range(band(n), band(max(n, n * 100 // percent)) + 1):
         top = math.ceil(BAND ** (b + 1)) + 1
-        parts = top * (100 - percent) // percent + 1
+        parts = 2 * top * (100 - percent) // (100 + percent) + 1
         sums = np.zeros(parts, dtype=np.uint64)
         np.add.at(sums, (shingles >> np.uint64(33)) % np.uint64(parts), _mixed(shingles))
         found.append(_mixed(sums + np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(b)))
@@ -121,56 +126,63 @@ def similar_components(
     smallest id reachable by links. Documents without words link with nothing,
     and those without id have no component. One row for each row of ``docs``.
     """
-    @pandas_udf("n long, same long, parts array<long>")
+    @pandas_udf("n long, same long")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for texts in batches:
             sets = [shingle_set(t, size, hashes) for t in texts]
-            yield pd.DataFrame({
-                "n": [len(s) for s in sets],
-                "same": [xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets],
-                "parts": [part_signatures(s, percent).view(np.int64) if len(s) else None for s in sets],
-            })
+            yield pd.DataFrame({"n": [len(s) for s in sets], "same": [_set_hash(s) for s in sets]})
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, seen = _WordHashes(), set()  # copies within a task are cut once
+        for rows in batches:
+            held, found, waiting = [], [], 0
+            for t in rows["text"]:
+                shingles = shingle_set(t, size, hashes)
+                same = _set_hash(shingles)
+                if not len(shingles) or same in seen:
+                    continue
+                seen.add(same)
+                found.append(part_signatures(shingles, percent).view(np.int64))
+                held.append(np.full(len(found[-1]), same))
+                waiting += len(found[-1])
+                if waiting > PARTS_AT_ONCE:
+                    yield pd.DataFrame({"same": np.concatenate(held), "part": np.concatenate(found)})
+                    held, found, waiting = [], [], 0
+            if held:
+                yield pd.DataFrame({"same": np.concatenate(held), "part": np.concatenate(found)})
 
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = plain.select("doc_id", described("text").alias("set")).select("doc_id", "set.*").checkpoint()
-    distinct = (
-        known.filter("n > 0 and doc_id is not null")
-        .groupBy("same", "n")
-        .agg(F.min(F.struct("doc_id", "parts")).alias("first"))
-        .select("same", "n", F.col("first.doc_id").alias("node"), F.col("first.parts").alias("parts"))
-    )
-    parts = distinct.select("node", F.explode("parts").alias("part")).repartition("part")  # one shuffle for both uses
-    shared = parts.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    touching = parts.join(shared, "part").filter("node > least").select("node", "least").distinct().checkpoint()
-    nodes = touching.select("node").union(touching.select(F.col("least").alias("node"))).distinct()
-    clusters = connected_components(nodes, touching, "node", "least", "node")
-    clusters = clusters.select("node", F.col("component_id").alias("cluster")).checkpoint()
-
-    members = clusters.join(distinct.select("node", "same", "n"), "node")
+    distinct = known.filter("n > 0 and doc_id is not null").groupBy("same", "n").agg(F.min("doc_id").alias("node"))
+    # only hashes are shuffled here, and once for both uses
+    parts = plain.filter("doc_id is not null").select("text").mapInPandas(cut, "same long, part long").repartition("part")
+    shared = parts.groupBy("part").agg(F.min("same").alias("least"), F.max("same").alias("most")).filter("least < most")
+    touching = parts.join(shared, "part").filter("same > least").select("same", "least").distinct().checkpoint()
+    touched = touching.select("same").union(touching.select(F.col("least").alias("same"))).distinct()
+    clusters = connected_components(touched, touching, "same", "least", "same")
+    clusters = clusters.select("same", F.col("component_id").alias("cluster")).checkpoint()
+
+    members = clusters.join(distinct, "same").select("cluster", "node", "same", "n")
     texts = plain.join(members, F.col("doc_id") == F.col("node"))
     # similar sets are of similar size: a cluster is searched band by band, and the smaller set visits the larger one's
     band = lambda n: F.floor(F.log(n) / math.log(BAND) + 1e-9).cast("int")
     bands = F.explode(F.sequence(band(F.col("n")), band(F.col("n") * 100 / percent))).alias("band")
     blocks = members.select("cluster", bands).groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
-    def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for rows in batches:
-            sets = [shingle_set(t, size, hashes).tobytes() for t in rows["text"]]
-            held = [xxh3_64_intdigest(s) - (1 << 63) == same for s, same in zip(sets, rows["same"])]
-            yield rows.assign(shingles=sets)[held][["cluster", "n", "node", "shingles"]]
-
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").sort_values("node")
-        ids = rows["node"].to_numpy()
-        found = t_occurrence_links([np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], percent)
+        hashes, sets = _WordHashes(), {}
+        for node, same, t in zip(rows["node"], rows["same"], rows["text"]):
+            shingles = shingle_set(t, size, hashes)
+            if _set_hash(shingles) == same:  # an id may stand on other texts too
+                sets[node] = shingles
+        ids = sorted(sets)
+        found = t_occurrence_links([sets[i] for i in ids], percent) if len(ids) > 1 else []
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["src", "dst"], dtype="int64")
 
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     similar = (
-        texts.mapInPandas(with_sets, "cluster long, n long, node long, shingles binary")
-        .select("*", bands)
+        texts.select("cluster", "n", "node", "same", "text", bands)
         .join(blocks, ["cluster", "band"])
         .select("*", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), other)
         .withColumn("low", F.least("block", "other"))
