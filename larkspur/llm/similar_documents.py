@@ -1,8 +1,10 @@
 """Grouping near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Two sets that differ in few elements agree wholly in at least one part when
-both are cut into more parts than they have differences. Documents that share
-such a part form clusters, and only within clusters are texts compared: each
+both are cut into more parts than they have differences. Among documents that
+share such a part, bitmaps of their sets rule out most pairs: bitmaps never
+differ in more places than the sets do. Documents connected by what is left
+form clusters, and only within clusters are texts compared: each
 document's short inverted lists are merged first, and what occurs in enough of
 them is looked up in the long lists by binary search (T-occurrence search with
 divide-skip). No pair of similar texts is missed, and no list of pairs is built.
@@ -80,6 +82,40 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """512 bits, each telling whether an odd number of shingles falls on it."""
+    return np.packbits(np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=512) & 1).tobytes()
+
+
+def near_in_part(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Edges ``same, least`` that connect, under each part, all sets whose sizes and bitmaps allow them to be similar.
+
+    ``rows`` has ``part, same, n, bits`` in order of ``part``.
+    """
+    part, same, n = (rows[c].to_numpy() for c in ("part", "same", "n"))
+    bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(-1, 8)
+    edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+    sources, centres = [], []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        left = np.arange(a, b)
+        while len(left) > 1:
+            centre, left = left[0], left[1:]
+            reached = [centre]
+            while reached and len(left):
+                q = reached.pop()
+                apart = np.bitwise_count(bits[left] ^ bits[q]).sum(axis=1, dtype=np.int64)
+                near = (100 + percent) * apart <= (100 - percent) * (n[left] + n[q])
+                near &= 100 * np.minimum(n[left], n[q]) >= percent * np.maximum(n[left], n[q])
+                if near.any():
+                    sources.append(left[near])
+                    centres.append(np.full(len(sources[-1]), centre))
+                    reached.extend(sources[-1])
+                    left = left[~near]
+    none = [np.zeros(0, np.int64)]
+    found = pd.DataFrame({"same": same[np.concatenate(sources or none)], "least": same[np.concatenate(centres or none)]})
+    return found[found["same"] != found["least"]].drop_duplicates()
+
+
 def t_occurrence_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets: of several ways between two sets, one is kept."""
     sizes = np.array([len(s) for s in sets])
@@ -126,12 +162,14 @@ def similar_components(
     smallest id reachable by links. Documents without words link with nothing,
     and those without id have no component. One row for each row of ``docs``.
     """
-    @pandas_udf("n long, same long")
+    @pandas_udf("n long, same long, bits binary")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for texts in batches:
             sets = [shingle_set(t, size, hashes) for t in texts]
-            yield pd.DataFrame({"n": [len(s) for s in sets], "same": [_set_hash(s) for s in sets]})
+            yield pd.DataFrame({
+                "n": [len(s) for s in sets], "same": [_set_hash(s) for s in sets], "bits": [parity_bitmap(s) for s in sets]
+            })
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, seen = _WordHashes(), set()  # copies within a task are cut once
@@ -154,11 +192,37 @@ def similar_components(
 
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = plain.select("doc_id", described("text").alias("set")).select("doc_id", "set.*").checkpoint()
-    distinct = known.filter("n > 0 and doc_id is not null").groupBy("same", "n").agg(F.min("doc_id").alias("node"))
-    # only hashes are shuffled here, and once for both uses
-    parts = plain.filter("doc_id is not null").select("text").mapInPandas(cut, "same long, part long").repartition("part")
+    distinct = known.filter("n > 0 and doc_id is not null").groupBy("same", "n").agg(
+        F.min("doc_id").alias("node"), F.first("bits").alias("bits")
+    )
+    def connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for rows in batches:
+            held.append(rows)
+            last = rows["part"].iloc[-1]
+            if held[0]["part"].iloc[0] == last:
+                continue
+            rows = pd.concat(held, ignore_index=True)
+            whole = int(np.searchsorted(rows["part"].to_numpy(), last))  # the last part may go on
+            held = [rows[whole:]]
+            yield near_in_part(rows[:whole], percent)
+        if held:
+            yield near_in_part(pd.concat(held, ignore_index=True), percent)
+
+    # only hashes are shuffled here; both uses read the same filtered rows, so Spark shuffles them once
+    parts = plain.filter("doc_id is not null").select("text").mapInPandas(cut, "same long, part long")
+    parts = parts.filter("same is not null and part is not null").repartition("part")
     shared = parts.groupBy("part").agg(F.min("same").alias("least"), F.max("same").alias("most")).filter("least < most")
-    touching = parts.join(shared, "part").filter("same > least").select("same", "least").distinct().checkpoint()
+    touching = (
+        parts.join(shared.select("part"), "part")
+        .join(distinct.select("same", "n", "bits"), "same")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .select("part", "same", "n", "bits")
+        .mapInPandas(connected, "same long, least long")
+        .distinct()
+        .checkpoint()
+    )
     touched = touching.select("same").union(touching.select(F.col("least").alias("same"))).distinct()
     clusters = connected_components(touched, touching, "same", "least", "same")
     clusters = clusters.select("same", F.col("component_id").alias("cluster")).checkpoint()
