@@ -1,11 +1,9 @@
 """SentencePiece encoding and decoding of whole texts, however long.
 
-A text is cut into the pieces of a given vocabulary so that their scores add up
-to the most. Ordinary texts are solved in one go. Giant texts are cut into
-chunks; each chunk yields a max-plus matrix that says, for every way a piece
-may reach over its two ends, what the best path through it scores. Matrices
-combine associatively, which fixes the state at every boundary, and then each
-chunk traces its own best path without looking at any other.
+A text starts as single characters, and neighbours merge in the order that the
+model learned: always the pair whose union ranks highest, the leftmost first.
+No merge reaches over a place that no piece spans, such as the start of a word,
+so words are solved one by one, and giant texts are cut there and spread.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -28,32 +27,31 @@ SPACE = "▁"
 SIGN = "\ufdd0"
 GIANT_CHARS = 1 << 16
 CHUNK_CHARS = 1 << 14
-UNKNOWN_PENALTY = 10.0
 #: Stretches that begin at a run of spaces; and finer ones, which also part punctuation and other signs
 #: from letters and digits, but for stretches with an underscore, since pieces join it to either.
 _SPACED = re.compile(f"{SPACE}*[^{SPACE}]*")
 _SIGNS = r"\x00-/:-@\[-`{-\xbf\u2000-\u2580\u2582-\u2bff\u3000-\u303f\uff00-\uffef"
 _ALIKE = re.compile(rf"{SPACE}*(?:[^{SPACE}_]*_[^{SPACE}]*|[^{SPACE}{_SIGNS}]+|[{_SIGNS}]*)")
-NEVER = -np.inf
 
 
 class Vocabulary:
     """Pieces with ids and scores; a character without a piece is spelled as its UTF-8 bytes.
 
-    No piece may hold a space after another character: every best path then
-    passes through the start of each run of spaces, and words can be solved one
-    by one. Where no piece mixes letters with other signs, words end there too.
+    No piece may hold a space after another character: no merge then crosses
+    the start of a run of spaces, and words can be solved one by one. Where no
+    piece mixes letters with other signs, words end there too.
     """
 
     def __init__(self, scores: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.scores, self.byte_ids = scores, byte_ids
-        self.longest = max(map(len, scores), default=1)
-        self.unknown = min((s for _, s in scores.values()), default=0.0) - UNKNOWN_PENALTY
         self.text = {i: p.replace(SPACE, " ").encode() for p, (i, _) in scores.items()}
         self.text |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        #: Scores of pieces, and NEVER for what only begins one; a single character always has a way on.
-        self.reach = {p[:n]: NEVER for p in scores for n in range(2, len(p))} | {p: s for p, (_, s) in scores.items()}
-        self.reach |= {p[0]: self.unknown for p in scores if p[0] not in scores}
+        order = {score: rank for rank, score in enumerate(sorted({s for _, s in scores.values()}, reverse=True))}
+        #: Pieces that a merge can make, the first to merge at 0; equal scores share a rank.
+        self.ranks = {p: order[s] for p, (_, s) in scores.items() if len(p) > 1}
+        self.sizes = max(map(len, scores), default=1) + 1
+        #: Neighbouring characters that stand together in some piece.
+        self.joined = {p[i : i + 2] for p in self.ranks for i in range(len(p) - 1)}
         self.words = _ALIKE if all(_ALIKE.fullmatch(p) for p in scores) else _SPACED
         self.solved: dict[str, bytes] = {}
 
@@ -71,95 +69,94 @@ class Vocabulary:
                 scores[model.id_to_piece(i)] = (i, model.get_score(i))
         return cls(scores, byte_ids)
 
-    def forward(self, s: str, begin: int = 0) -> tuple[list[float], list[int]]:
-        """Best score of reaching each place in ``s`` from ``begin``, and where its last piece starts."""
-        size, known_at, unknown = len(s), self.reach.get, self.unknown
-        best, back = [NEVER] * (size + 1), [-1] * (size + 1)
-        best[begin] = 0.0
-        for i in range(begin, size):
-            here = best[i]
-            score = here + known_at(s[i], unknown)
-            if score > best[i + 1]:
-                best[i + 1], back[i + 1] = score, i
-            for j in range(i + 2, size + 1):
-                step = known_at(s[i:j])
-                if step is None:
-                    break
-                if here + step > best[j]:
-                    best[j], back[j] = here + step, i
-        return best, back
-
-    def trace(self, s: str) -> bytes:
-        """Ids (32-bit) of the best path through ``s``."""
-        _, back = self.forward(s)
-        at, ids = len(s), []
-        while at > 0:
-            start = back[at]
-            known = self.scores.get(s[start:at])
+    def merge(self, s: str) -> bytes:
+        """Ids (32-bit) of the pieces that ``s`` merges into."""
+        n, sizes, rank_of = len(s), self.sizes, self.ranks.get
+        # the symbol that starts at a place: its length, 0 once it is merged into another, and the start of the one before
+        size, before = array("i", [1]) * n, array("i", range(-1, n - 1))
+        # rank, place and length of a possible merge in one number, which sorts like the three
+        queue = [(r * n + i) * sizes + 2 for i in range(n - 1) if (r := rank_of(s[i : i + 2])) is not None]
+        heapify(queue)
+        while queue:
+            place, length = divmod(heappop(queue), sizes)
+            at = place % n
+            right, end = at + size[at], at + length
+            if right == at or right >= end or right + size[right] != end:
+                continue  # one of the two has merged with another since
+            size[at], size[right] = length, 0
+            if end < n:
+                before[end] = at
+                rank = rank_of(s[at : end + size[end]])
+                if rank is not None:
+                    heappush(queue, (rank * n + at) * sizes + length + size[end])
+            if at:
+                start = before[at]
+                rank = rank_of(s[start:end])
+                if rank is not None:
+                    heappush(queue, (rank * n + start) * sizes + end - start)
+        ids, at = array("i"), 0
+        while at < n:
+            piece = s[at : at + size[at]]
+            known = self.scores.get(piece)
             if known:
                 ids.append(known[0])
             else:
-                ids += [self.byte_ids[b] for b in reversed(s[start:at].replace(SIGN, SPACE).encode())]
-            at = start
-        return array("i", ids[::-1]).tobytes()
+                ids.extend(self.byte_ids[b] for b in piece.replace(SIGN, SPACE).encode())
+            at += size[at]
+        return ids.tobytes()
+
+    def stretches(self, escaped: str) -> Iterator[str]:
+        """The text in parts that no piece reaches over; long words are also cut between characters that no piece joins."""
+        for word in self.words.findall(escaped):
+            if len(word) < 64:
+                yield word
+                continue
+            begin = 0
+            for i in range(1, len(word)):
+                if word[i - 1 : i + 1] not in self.joined:
+                    yield word[begin:i]
+                    begin = i
+            yield word[begin:]
 
     def encode(self, escaped: str) -> bytes:
         """Ids of a text whose spaces are escaped; solved words are remembered, up to a bound."""
         solved, out = self.solved, []
         if len(solved) > 1_000_000:
             solved.clear()
-        for word in self.words.findall(escaped):
+        for word in self.stretches(escaped):
             ids = solved.get(word)
             if ids is None:
-                ids = self.trace(word)
+                ids = self.merge(word)
                 if len(word) < 64:
                     solved[word] = ids
             out.append(ids)
         return b"".join(out)
 
-    def transfer(self, s: str, length: int) -> np.ndarray:
-        """Max-plus matrix of a chunk: entry ``[a, b]`` is the best path from place ``a`` to ``length + b``.
-
-        ``s`` is the chunk and the characters that a piece begun in it may
-        reach. All paths meet at the start of a run of spaces, so only the
-        stretch before the first and the one after the last such start depend
-        on the states.
-        """
-        size = self.longest
-        out = np.full((size, size), NEVER)
-        cuts = [m.start() + 1 for m in re.finditer(f"[^{SPACE}]{SPACE}", s[:length])]
-        first, last = (cuts[0], cuts[-1]) if cuts else (None, None)
-        if first is None:
-            for a in range(min(size, len(s) + 1)):
-                tail = self.forward(s, a)[0][length : length + size]
-                out[a, : len(tail)] = tail
-            return out
-        middle = sum(self.score(word) for word in self.words.findall(s[first:last]))
-        tail = np.array(self.forward(s[last:])[0][length - last : length - last + size])
-        for a in range(min(size, first + 1)):
-            out[a, : len(tail)] = self.forward(s[:first], a)[0][first] + middle + tail
-        return out
-
-    def score(self, word: str) -> float:
-        return self.forward(word)[0][-1]
-
-
-def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Max-plus product: the transfer matrix of two neighbouring chunks."""
-    return (left[:, :, None] + right[None, :, :]).max(axis=1)
+    def chunks(self, escaped: str, chunk: int) -> Iterator[str]:
+        """The text in parts of ``chunk`` characters or more that can be encoded apart."""
+        held, size = [], 0
+        for part in self.stretches(escaped):
+            held.append(part)
+            size += len(part)
+            if size >= chunk:
+                yield "".join(held)
+                held, size = [], 0
+        if held:
+            yield "".join(held)
 
 
 def escaped(text: Column) -> Column:
-    """The text as pieces spell it: a leading space, and all spaces visible."""
-    return F.concat(F.lit(SPACE), F.translate(text, SPACE + " ", SIGN + SPACE))
+    """The text as pieces spell it: a leading space unless it is empty, and all spaces visible."""
+    return F.when(text == "", "").otherwise(F.concat(F.lit(SPACE), F.translate(text, SPACE + " ", SIGN + SPACE)))
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", giant: int = GIANT_CHARS, chunk: int = CHUNK_CHARS) -> DataFrame:
-    """Add ``piece_ids``, the ids of the best-scoring pieces of each whole text.
+    """Add ``piece_ids``, the ids that the model's own tokenizer gives each whole text.
 
-    A NULL text has NULL, an empty one the lone leading space. All other
-    columns are kept. Texts longer than ``giant`` characters are solved in
-    chunks of ``chunk`` characters, with the same score.
+    Only a "▁" in the text itself differs: it is spelled in bytes, so that
+    decoding tells it from a space. A NULL text has NULL, an empty one no ids.
+    All other columns are kept. Texts longer than ``giant`` characters are
+    solved in chunks of about ``chunk`` characters, with the same ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -179,49 +176,22 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", g
 
 def _encode_in_chunks(texts: DataFrame, shared, chunk: int) -> DataFrame:
     """``__key, piece_ids`` of long texts (``__key, s``)."""
-    size = shared.value.longest
-    part = lambda i: F.struct(
-        F.substring("s", i * chunk + 1, F.lit(chunk + size - 1)).alias("reach"),
-        F.least(F.lit(chunk), F.length("s") - i * chunk).alias("length"),
-    )
-    numbers = F.sequence(F.lit(0), F.floor((F.length("s") - 1) / chunk).cast("int"))
-    chunks = texts.select("__key", F.posexplode(F.transform(numbers, part)).alias("no", "part")).select(
-        "__key", "no", "part.reach", "part.length"
-    )
 
-    def transfers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            matrices = [shared.value.transfer(s, n).ravel() for s, n in zip(rows["reach"], rows["length"])]
-            yield pd.DataFrame({"__key": rows["__key"], "no": rows["no"], "matrix": matrices})
-
-    def states(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("no")
-        matrices = [np.array(m).reshape(size, size) for m in rows["matrix"]]
-        reached = [np.where(np.arange(size) == 0, 0.0, NEVER)[None, :]]
-        for m in matrices:
-            reached.append(combine(reached[-1], m))
-        path = [0]  # the state at every boundary, from the last to the first
-        for k in range(len(matrices) - 1, -1, -1):
-            path.append(int(np.argmax(reached[k][0] + matrices[k][:, path[-1]])))
-        path.reverse()
-        return pd.DataFrame({"__key": rows["__key"], "no": rows["no"], "enter": path[:-1], "leave": path[1:]})
-
-    def traced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for key, s in zip(rows["__key"], rows["s"]):
+                for no, part in enumerate(shared.value.chunks(s, chunk)):
+                    yield pd.DataFrame({"__key": [key], "no": [no], "part": [part]})
+
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [
-                np.frombuffer(shared.value.encode(s[enter : n + leave]), dtype="<i4")
-                for s, n, enter, leave in zip(rows["reach"], rows["length"], rows["enter"], rows["leave"])
-            ]
+            found = [np.frombuffer(shared.value.encode(part), dtype="<i4") for part in rows["part"]]
             yield pd.DataFrame({"__key": rows["__key"], "no": rows["no"], "ids": found})
 
-    fixed = (
-        chunks.mapInPandas(transfers, "__key string, no int, matrix array<double>")
-        .groupBy("__key")
-        .applyInPandas(states, "__key string, no int, enter int, leave int")
-    )
     return (
-        chunks.join(fixed, ["__key", "no"])
-        .mapInPandas(traced, "__key string, no int, ids array<int>")
+        texts.mapInPandas(cut, "__key string, no int, part string")
+        .repartition("__key", "no")
+        .mapInPandas(solved, "__key string, no int, ids array<int>")
         .groupBy("__key")
         .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("no", "ids"))), lambda c: c["ids"])).alias("piece_ids"))
     )

@@ -1,10 +1,11 @@
-"""Piece encoding against exact round trips and exact top-k against brute force."""
+"""Piece encoding against the tokenizer's own ids and exact round trips and exact top-k against brute force."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from larkspur.llm.pieces import Vocabulary, combine, decode_pieces, encode_pieces, escaped, model_path
+from larkspur.llm.pieces import Vocabulary, decode_pieces, encode_pieces, model_path
 from larkspur.llm.topk import exact_top_k, quantized
 
 
@@ -25,13 +26,19 @@ def test_round_trip_and_chunks_score_alike(spark, vocabulary):
         assert total(whole[i]["piece_ids"]) == total(cut[i]["piece_ids"])
 
 
-def test_transfer_matrices_combine(vocabulary):
-    s, size = "▁internationalisation▁of▁things▁" * 3, vocabulary.longest
-    a, b = 40, 80
-    parts = [vocabulary.transfer(s[x : y + size - 1], y - x) for x, y in ((0, a), (a, b), (b, len(s)))]
-    left = combine(combine(parts[0], parts[1]), parts[2])
-    right = combine(parts[0], combine(parts[1], parts[2]))
-    assert left[0, 0] == right[0, 0] == vocabulary.forward(s)[0][-1]
+def test_ids_equal_the_tokenizers_own(spark, vocabulary):
+    # made-up texts, some of them odd on purpose
+    texts = [
+        "the", "The quick brown fox jumps over the lazy dog, although nobody had asked for it.", "", " ", "   a    b\t\n\n  c ",
+        "ünïcode 𝄞 梦想 是 δοκιμή x_y __init__(self) -> None: 3.14159", "a" * 300, "internationalisation" * 30,
+        "Zx8Jw5Kp4Vw9Jt2Rb8Lm5qQ" * 9, "such words stand in many lines, " * 40, " " * 99,
+    ]
+    own = SentencePieceProcessor(model_file=model_path())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [own.encode(t) for t in texts]
+    for giant in (1 << 16, 60):
+        got = {r["doc_id"]: r["piece_ids"] for r in encode_pieces(docs, vocabulary, giant=giant, chunk=32).collect()}
+        assert [got[i] for i in range(len(texts))] == want
 
 
 def test_top_k_with_ties_odd_rows_and_few_candidates(spark):
