@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larkspur.sources.tables import read_table
 
-#: Shorter lines recur by chance or as headings, and are left alone.
+#: Shorter lines have too few tokens to leave some free: their exact text is their template.
 MIN_TOKENS = 6
 LEADING = 3
 STRETCHES = 4
@@ -49,18 +49,20 @@ def templates(line: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_tokens: int = MIN_TOKENS) -> DataFrame:
     """Rewrite ``text`` without the lines whose template an earlier document holds; adds ``n_dropped``.
 
-    Earlier means a smaller id. Lines of fewer than ``min_tokens`` tokens, and
-    repeats within one document, stay. All rows and other columns are kept;
+    Earlier means a smaller id. Lines of fewer than ``min_tokens`` tokens go
+    only where an earlier document has the same line. Blank lines, and repeats
+    within one document, stay. All rows and other columns are kept;
     NULL and empty texts stay as they are, and a document without id is told
     apart by its text. Repeated rows of one document are treated alike.
     """
     keyed = docs.withColumn("__hash", F.xxhash64(F.coalesce(F.col(text), F.lit("")))).withColumn(
         "__doc", F.coalesce(F.col(doc_id).cast("long"), F.col("__hash"))
     )
-    lines = keyed.select("__doc", "__hash", F.posexplode(F.split(text, "\n")).alias("no", "line")).filter(
-        F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= min_tokens - 1
-    )
-    placed = lines.select("__doc", "__hash", "no", templates(F.col("line")).alias("at")).select(
+    lines = keyed.select("__doc", "__hash", F.posexplode(F.split(text, "\n")).alias("no", "line")).filter(F.trim("line") != "")
+    short = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) < min_tokens - 1
+    exact = F.xxhash64("line")
+    place = F.when(short, F.struct(exact.alias("leaf"), F.array(exact).alias("templates"))).otherwise(templates(F.col("line")))
+    placed = lines.select("__doc", "__hash", "no", place.alias("at")).select(
         "__doc", "__hash", "no", "at.leaf", "at.templates"
     )
     placed = placed.checkpoint()

@@ -36,10 +36,17 @@ def test_lines_that_repeat_up_to_a_field_stay_once(spark):
     texts = [f"Own text one.\n{line.format('a1')}", f"{line.format('b77')}\nOwn text two.", "short line\nshort line", "short line", None, ""]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)] + [(None, texts[0], None)], DOCS)
     got = {r["doc_id"]: (r["text"], r["n_dropped"], r["lang"]) for r in drop_repeated_lines(docs.filter("doc_id is not null")).collect()}
-    assert got == {0: (texts[0], 0, "en"), 1: ("Own text two.", 1, "en"), **{i: (texts[i], 0, "en") for i in range(2, 6)}}
+    assert got == {0: (texts[0], 0, "en"), 1: ("Own text two.", 1, "en"), 2: (texts[2], 0, "en"), 3: ("", 1, "en"), 4: (None, 0, "en"), 5: ("", 0, "en")}
     assert drop_repeated_lines(docs).count() == 7
 
 
+def test_short_lines_go_by_their_exact_text(spark):
+    texts = ["One text.\n\nAll rights reserved.\nPage 1", "Another.\n\nAll rights reserved.\nPage 2", "All rights reserved."]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
+    got = sorted((r["doc_id"], r["text"], r["n_dropped"]) for r in drop_repeated_lines(docs).collect())
+    assert got == [(0, texts[0], 0), (1, "Another.\n\nPage 2", 1), (2, "", 1)]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(3)
     base = [[f"w{rng.randrange(400)}" for _ in range(rng.choice([6, 40, 90]))] for _ in range(12)]
