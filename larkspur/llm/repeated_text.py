@@ -14,6 +14,8 @@ sampled suffixes are sorted, and the order of the others is induced from them:
    of the suffixes there follows from that byte and the order already known,
    and their common prefixes grow by one. A window is a repeat if a neighbour in
    its order shares ``length`` bytes with it.
+4. The runs of a very frequent core would all have to be sorted in one place.
+   Their windows are hashed and counted instead, which any number of tasks share.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from larkspur.sources.tables import read_table
 LENGTH = 400
 REACH = 128  # windows of one run begin within so many bytes
 ROWS_AT_ONCE = 20_000
+CROWD = 1_000  # cores that occur more often are not sorted; their windows are counted by hash
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,7 +90,7 @@ def induced_repeats(rows: pd.DataFrame, length: int = LENGTH, reach: int = REACH
     return found
 
 
-def repeated_spans(docs: DataFrame, length: int, reach: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, reach: int, crowd: int = CROWD) -> DataFrame:
     """Byte intervals covered by repeated windows: ``doc, hash, begin, end``; they may overlap.
 
     ``docs`` has ``doc``, ``hash`` (which together tell documents apart) and ``text``.
@@ -111,20 +114,22 @@ def repeated_spans(docs: DataFrame, length: int, reach: int) -> DataFrame:
     kind = "core long, whole long, doc long, hash long, begin int, n int, lead int"
     every = docs.mapInPandas(runs, kind)
     cores = every.groupBy("core").agg(F.count("*").alias("times"), F.min("whole").alias("lo"), F.max("whole").alias("hi"))
-    again = every.join(cores.filter("times > 1").select("core", (F.col("lo") < F.col("hi")).alias("mixed")), "core").checkpoint()
+    again = every.join(cores.filter("times > 1").select("core", (F.col("lo") < F.col("hi")).alias("mixed"), (F.col("times") > crowd).alias("crowded")), "core").checkpoint()
 
     end = (F.col("begin") + F.col("n") - 1 + length).alias("end")
     alike = again.filter("not mixed").select("doc", "hash", "begin", end)
     mixed = again.filter("mixed")
     wholes = mixed.groupBy("core", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc", "hash", "begin", "n", "lead")).alias("one")
+        F.count("*").alias("times"), F.min(F.struct("doc", "hash", "begin", "n", "lead", "crowded")).alias("one")
     )
     copies = mixed.join(wholes.filter("times > 1").select("core", "whole"), ["core", "whole"]).select("doc", "hash", "begin", end)
 
     pending = wholes.select("core", "one.*", (F.col("times") == 1).alias("sole"))
-    asked = pending.groupBy("doc", "hash").agg(F.collect_list(F.struct("core", "begin", "n", "lead", "sole")).alias("runs"))
-    # a repeated row asks twice, which changes nothing: none of its runs occurs once only
-    texts = docs.join(asked, ["doc", "hash"])
+
+    def with_text(asked: DataFrame) -> DataFrame:
+        runs = asked.groupBy("doc", "hash").agg(F.collect_list(F.struct("core", "begin", "n", "lead", "sole")).alias("runs"))
+        # a repeated row asks twice, which changes nothing: none of its runs occurs once only
+        return docs.join(runs, ["doc", "hash"])
 
     def fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -136,6 +141,17 @@ def repeated_spans(docs: DataFrame, length: int, reach: int) -> DataFrame:
                     cut.append((r["core"], fragment, fragment[r["lead"] :], doc, key, r["begin"], r["n"], r["lead"], r["sole"]))
             yield pd.DataFrame(cut, columns=["core", "fragment", "suffix", "doc", "hash", "begin", "n", "lead", "sole"])
 
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for doc, key, text, wanted in zip(rows["doc"], rows["hash"], rows["text"], rows["runs"]):
+                text = text.encode()
+                cut = [
+                    (r["core"], _signed(xxh3_64_intdigest(text[at : at + length])), doc, key, at, r["sole"])
+                    for r in wanted
+                    for at in range(r["begin"], r["begin"] + r["n"])
+                ]
+                yield pd.DataFrame(cut, columns=["core", "window", "doc", "hash", "begin", "sole"])
+
     def induced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for rows in batches:
@@ -163,7 +179,7 @@ def repeated_spans(docs: DataFrame, length: int, reach: int) -> DataFrame:
         })
 
     sorted_runs = (
-        texts.mapInPandas(
+        with_text(pending.filter("not crowded")).mapInPandas(
             fragments,
             "core long, fragment binary, suffix binary, doc long, hash long, begin int, n int, lead int, sole boolean",
         )
@@ -172,11 +188,17 @@ def repeated_spans(docs: DataFrame, length: int, reach: int) -> DataFrame:
         .drop("suffix")
     )
     partial = sorted_runs.mapInPandas(induced, "doc long, hash long, begin int, end int")
-    return alike.unionByName(copies).unionByName(partial)
+
+    hashed = with_text(pending.filter("crowded")).mapInPandas(
+        windows, "core long, window long, doc long, hash long, begin int, sole boolean"
+    )
+    repeated = hashed.groupBy("core", "window").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
+    counted = hashed.filter("sole").join(repeated, ["core", "window"]).select("doc", "hash", "begin", (F.col("begin") + length).alias("end"))
+    return alike.unionByName(copies).unionByName(partial).unionByName(counted)
 
 
 def remove_repeats(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, reach: int = REACH
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, reach: int = REACH, crowd: int = CROWD
 ) -> DataFrame:
     """Cut every byte that a repeated string of ``length`` bytes covers: ``doc_id, n_bytes, spans, kept``.
 
@@ -193,8 +215,8 @@ def remove_repeats(
         hashed.alias("hash"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    # both joins with the texts read the same columns, so Spark shuffles the texts once
-    found = repeated_spans(keyed, length, reach).groupBy("doc", "hash").agg(F.collect_set(F.struct("begin", "end")).alias("found"))
+    # all joins with the texts read the same columns, so Spark shuffles the texts once
+    found = repeated_spans(keyed, length, reach, crowd).groupBy("doc", "hash").agg(F.collect_set(F.struct("begin", "end")).alias("found"))
 
     @pandas_udf("n_bytes long, spans array<struct<begin:int,end:int>>, kept binary")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:

@@ -26,8 +26,9 @@ def test_repeated_strings_match_brute_force(spark):
         gone = {p for s in range(len(b) - length + 1) if counts[b[s : s + length]] > 1 for p in range(s, s + length)}
         want.append((i, bytes(c for p, c in enumerate(b) if p not in gone)))
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
-    got = remove_repeats(docs, length=length, reach=16)
-    assert sorted((r["doc_id"], bytes(r["kept"])) for r in got.collect()) == want
+    for crowd in (1_000, 4, 0):  # few, some and all cores have their windows counted by hash
+        got = remove_repeats(docs, length=length, reach=16, crowd=crowd)
+        assert sorted((r["doc_id"], bytes(r["kept"])) for r in got.collect()) == want
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
