@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.contamination import find_passages
+from larkspur.llm.contamination import WINDOW, find_passages
 from larkspur.llm.line_templates import drop_repeated_lines
 from larkspur.llm.pieces import Vocabulary, encode_pieces, model_path
 from larkspur.llm.similar_documents import similar_components
@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of a benchmark item."""
+    """Keep the documents that hold no full window of a benchmark item; shorter items, such as "Yes", are found by chance."""
     found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = found.filter(F.size("passages") > 0).select("doc_id").distinct()
+    leaked = found.filter(F.exists("passages", lambda p: p["length"] >= WINDOW)).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 
