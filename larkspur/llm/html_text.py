@@ -24,7 +24,7 @@ from larkspur.sources.tables import read_table
 #: The weights are learned from at most so many pages, chosen by a hash of their html.
 MAX_TRAINING_PAGES = 5_000
 #: Elements whose content is never text, and those that never belong to an article.
-UNSEEN = "script|style|noscript|template|svg|head|title|textarea"
+UNSEEN = "script|style|noscript|template|svg|title|textarea"
 ASIDE = frozenset("nav aside footer form button select iframe dialog menu".split())
 #: Words in a class, id or role that mark such a part, and reader comments among them.
 ASIDE_NAME = re.compile(
@@ -32,6 +32,7 @@ ASIDE_NAME = re.compile(
     r"|sidebar|footer|comments?|respond|replies|share|social|related|newsletter|subscribe)(?:$|[\s_-])",
     re.I,
 )
+COMMENTS_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|respond|replies)(?:$|[\s_-])", re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code em font i img kbd mark q s small span strong sub sup time u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _DROPPED = re.compile(rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|</?[a-z][^<>]*\Z", re.I | re.S)
@@ -39,30 +40,66 @@ _TOKEN = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+class _Element:
+    """An open element: how many words it holds, and whether it looks like a side part."""
+
+    __slots__ = ("name", "outer", "suspect", "bulky", "marked", "begin", "words", "wraps", "apart")
+
+    def __init__(self, name: str, outer: _Element | None, named: str, begin: int):
+        self.name, self.outer, self.begin, self.words, self.wraps, self.apart = name, outer, begin, 0, False, False
+        self.marked = outer is not None and (outer.marked or outer.name in ("main", "article"))
+        by_name = bool(named and name not in ("html", "body", "main", "article") and ASIDE_NAME.search(named))
+        self.suspect = name in ASIDE or by_name
+        #: Whether it may be a wrapper of the whole text if it holds most words.
+        self.bulky = (name == "form" or name not in ASIDE) and not COMMENTS_NAME.search(named)
+
+
 def tokens(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
     """Runs of text and tags in page order: ``(kind, text, in article, in a side part)``.
 
     The kind of a run of text is the block around it; that of a tag its name.
+    What looks like a side part is none if the main content stands in it: the
+    first ``main`` or ``article``, or most words of the page.
     """
-    stack: list[tuple[str, bool]] = []
+    stack: list[_Element] = []
+    elements: list[_Element] = []
+    found, marks, total = [], set(), 0
     for m in _TOKEN.finditer(_DROPPED.sub(" ", page or "")):
         closing, name, attributes, run = m.groups()
         name = (name or "").lower()
         if name and not closing and name not in VOID:
             named = " ".join(filter(None, (x for t in _NAMED.findall(attributes) for x in t)))
-            apart = name in ASIDE or bool(named and name not in ("html", "body", "main", "article") and ASIDE_NAME.search(named))
-            outer = bool(stack) and stack[-1][1]
-            stack.append((name, apart or outer or (name == "header" and not any(n == "article" for n, _ in stack))))
-        inside = any(n == "article" for n, _ in stack)
-        apart = bool(stack) and stack[-1][1]
+            element = _Element(name, stack[-1] if stack else None, named, total)
+            element.suspect |= name == "header" and not any(e.name == "article" for e in stack)
+            if name in ("main", "article") and name not in marks:
+                marks.add(name)
+                for e in stack:
+                    e.wraps = True
+            stack.append(element)
+            elements.append(element)
+        inside = any(e.name == "article" for e in stack)
+        last = stack[-1] if stack else None
         if run is not None:
-            block = next((n for n, _ in reversed(stack) if n not in INLINE), "")
-            yield f"text in {block}{' aside' if apart else ''}", html.unescape(run), inside, apart
+            block = next((e.name for e in reversed(stack) if e.name not in INLINE), "")
+            text = html.unescape(run)
+            total += len(text.split())
+            found.append((f"text in {block}", text, inside, last))
         else:
-            yield closing + name, "", inside, apart
-            if closing and any(n == name for n, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            found.append((closing + name, "", inside, last))
+            if closing and any(e.name == name for e in stack):
+                while True:
+                    element = stack.pop()
+                    element.words = total - element.begin
+                    if element.name == name:
+                        break
+    for e in stack:
+        e.words = total - e.begin
+    for e in elements:  # outer ones come first
+        holds_text = e.wraps or (e.bulky and 2 * e.words > total and (e.marked or not marks))
+        e.apart = (e.outer is not None and e.outer.apart) or (e.suspect and not holds_text)
+    for kind, text, inside, last in found:
+        apart = last is not None and last.apart
+        yield kind + " aside" if apart and kind.startswith("text in") else kind, text, inside, apart
 
 
 def learn_weights(pages: DataFrame, page: str = "html") -> dict[str, float]:
