@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.operators.joins import with_group_columns
 from larkspur.session import work_dir
 
 
@@ -24,54 +25,33 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def hierarchy_paths(
-    df: DataFrame,
-    id_col: str,
-    parent_col: str,
-    carry: tuple[str, ...] = (),
-    max_rounds: int = 10_000,
-) -> DataFrame:
-    """Walk down from every root (NULL parent): ``root_id``, ``depth`` and ``chain`` per reached node.
-
-    Each round joins the current frontier to the nodes whose parent it holds.
-    Nodes on a loop or under a missing parent are never reached and are left
-    out. When every id has one row, each node has one parent, so a loop can
-    never be entered from a root and no node is reached twice: the rounds then
-    keep only the frontier. Otherwise each round also drops nodes already
-    reached, which ends the walk on any input.
+def hierarchy_paths(df: DataFrame, id_col: str, parent_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every node below a root (NULL parent): ``root_id``, ``depth`` and ``chain`` from the root down to it.
+
+    Each node holds a stretch of its chain and the ancestor above it. A round
+    puts that ancestor's stretch in front, which doubles all stretches, so the
+    rounds grow with the logarithm of the depth. Each round finishes some node
+    while any can still be finished; what is left then runs in a loop. Nodes on
+    or behind a loop or under a missing parent are left out. Of rows with the
+    same id the one with the smallest parent counts, NULL first.
     """
-    nodes = df.select(F.col(id_col).alias("__id"), F.col(parent_col).alias("__parent"), *carry)
-    unique_ids = nodes.groupBy("__id").count().filter(F.col("count") > 1).limit(1).count() == 0
-    children_of = _cut(nodes.filter(F.col("__parent").isNotNull()))
-    frontier = nodes.filter(F.col("__parent").isNull()).select(
-        "__id", *carry, F.col("__id").alias("root_id"), F.lit(0).alias("depth"), F.array(F.col("__id")).alias("chain")
+    row = F.struct(F.col(parent_col).alias("up"), *carry)
+    nodes = df.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("__id")).agg(F.min(row).alias("__row"))
+    open_ends = _cut(nodes.select("__id", F.col("__row.up").alias("__up"), F.array("__id").alias("chain")))
+    finished, rounds = open_ends.filter("__up is null"), [open_ends.filter("__up is null")]
+    open_ends = open_ends.filter("__up is not null")
+    while not rounds[-1].isEmpty():
+        above = finished.unionByName(open_ends).select(F.col("__id").alias("__up"), F.col("__up").alias("__next"), F.col("chain").alias("__above"))
+        longer = _cut(open_ends.join(above, "__up").select("__id", F.col("__next").alias("__up"), F.concat("__above", "chain").alias("chain")))
+        rounds.append(longer.filter("__up is null"))
+        finished, open_ends = finished.unionByName(rounds[-1]), longer.filter("__up is not null")
+    return finished.join(nodes, "__id").select(
+        F.col("__id").alias(id_col),
+        *[F.col(f"__row.{c}").alias(c) for c in carry],
+        F.col("chain")[0].alias("root_id"),
+        (F.size("chain") - 1).alias("depth"),
+        "chain",
     )
-    frontier = _cut(frontier)
-    levels = [frontier]
-    reached = frontier
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            out = levels[0]
-            for level in levels[1:]:
-                out = out.unionByName(level)
-            return out.withColumnRenamed("__id", id_col)
-        children = children_of.join(
-            frontier.select(F.col("__id").alias("__parent"), "root_id", "depth", "chain"),
-            "__parent",
-        ).select(
-            "__id",
-            *carry,
-            "root_id",
-            (F.col("depth") + 1).alias("depth"),
-            F.concat("chain", F.array(F.col("__id"))).alias("chain"),
-        )
-        if not unique_ids:
-            children = children.join(reached.select("__id"), "__id", "left_anti")
-        frontier = _cut(children)
-        levels.append(frontier)
-        if not unique_ids:
-            reached = _cut(reached.unionByName(frontier))
-    raise NoConvergence(f"hierarchy deeper than {max_rounds} levels")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
@@ -196,23 +176,61 @@ def dependency_layers(nodes: DataFrame, edges: DataFrame, node: str, src: str, d
     raise NoConvergence(f"more than {max_rounds} layers")
 
 
-def common_ancestor(paths: DataFrame, pairs: DataFrame, id_col: str, a: str, b: str) -> DataFrame:
+def ancestor_jumps(df: DataFrame, id_col: str, parent_col: str) -> tuple[DataFrame, int]:
+    """For every node below a root its ``depth`` and ``jumps``: the ancestors 1, 2, 4 ... levels up, NULL beyond the root.
+
+    Also returns how many jumps there are. Rows are read like those of
+    ``hierarchy_paths``, but no chain is built.
+    """
+    nodes = df.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("node")).agg(F.min(F.struct(F.col(parent_col).alias("up"))).alias("r"))
+    up = F.col("r.up")
+    # steps: levels up to the ancestor, or to the root once that is passed
+    state = _cut(nodes.select("node", up.alias("up"), F.when(up.isNull(), 0).otherwise(1).alias("steps"), F.array(up).alias("jumps")))
+    count, settled = 1, -1
+    while (rooted := state.filter("up is null").count()) > settled:
+        settled, count = rooted, count + 1
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"))
+        moved = state.filter("up is not null").join(above, "up").select(
+            "node", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), F.concat("jumps", F.array("next")).alias("jumps")
+        )
+        still = state.filter("up is null").withColumn("jumps", F.concat("jumps", F.array(F.lit(None).cast(state.schema["up"].dataType))))
+        state = _cut(moved.unionByName(still))
+    return state.filter("up is null").select("node", F.col("steps").alias("depth"), "jumps"), count
+
+
+def common_ancestor(df: DataFrame, id_col: str, parent_col: str, pairs: DataFrame, a: str, b: str) -> DataFrame:
     """Lowest shared ancestor of each pair of nodes, a node being its own ancestor.
 
-    ``paths`` is the output of ``hierarchy_paths`` (``chain`` runs from the
-    root down to the node). The answer is the last element of the longest
-    common prefix of the two chains; pairs in different trees, or naming a
-    node no root reaches, get NULL.
+    The deeper node of a pair first jumps to the other's depth; then both jump
+    as far as they stay apart, which ends right below the answer. All pairs
+    take each jump together, in one join on a table of ancestors 2^k levels up.
+    Pairs in different trees, or naming a node that no root reaches, get NULL.
     """
-    chains = paths.select(F.col(id_col), "chain")
-    left = pairs.join(chains.select(F.col(id_col).alias(a), F.col("chain").alias("__ca")), a, "left")
-    both = left.join(chains.select(F.col(id_col).alias(b), F.col("chain").alias("__cb")), b, "left")
-    zipped = F.arrays_zip("__ca", "__cb")
-    same = F.filter(zipped, lambda z: z["__ca"] == z["__cb"])
-    # Chains start at the root, so the matching positions form a prefix.
-    depth = F.size(same)
-    lca = F.when(depth > 0, F.element_at(F.col("__ca"), depth))
-    return both.select(a, b, lca.alias("ancestor"))
+    jumps, count = ancestor_jumps(df, id_col, parent_col)
+    lookup = lambda name: jumps.select(F.col("node").alias(name), F.col("depth").alias(f"{name}_depth"), F.col("jumps").alias(f"{name}_up"))
+    asked = _cut(pairs.select(F.col(a).alias("__a"), F.col(b).alias("__b")).distinct())
+    at = asked.join(lookup("x"), F.col("__a") == F.col("x")).join(lookup("y"), F.col("__b") == F.col("y"))
+    deeper = F.col("x_depth") >= F.col("y_depth")
+    at = at.select(
+        "__a",
+        "__b",
+        F.when(deeper, F.col("x")).otherwise(F.col("y")).alias("x"),
+        F.when(deeper, F.col("y")).otherwise(F.col("x")).alias("y"),
+        F.abs(F.col("x_depth") - F.col("y_depth")).alias("ahead"),
+    )
+    for k in reversed(range(count)):
+        jumping = F.shiftright("ahead", k).bitwiseAND(1) == 1
+        at = at.join(lookup("x"), "x").select("__a", "__b", F.when(jumping, F.col("x_up")[k]).otherwise(F.col("x")).alias("x"), "y", "ahead")
+    at = _cut(at)
+    for k in reversed(range(count)):
+        up_x, up_y = F.col("x_up")[k], F.col("y_up")[k]
+        apart = up_x != up_y  # NULL beyond the root: no jump
+        at = at.join(lookup("x"), "x").join(lookup("y"), "y").select(
+            "__a", "__b", F.when(apart, up_x).otherwise(F.col("x")).alias("x"), F.when(apart, up_y).otherwise(F.col("y")).alias("y")
+        )
+    met = F.when(F.col("x") == F.col("y"), F.col("x")).when(F.col("x_up")[0] == F.col("y_up")[0], F.col("x_up")[0])
+    found = at.join(lookup("x"), "x").join(lookup("y"), "y").select("__a", "__b", met.alias("ancestor"))
+    return with_group_columns(pairs.select(a, b), asked.join(found, ["__a", "__b"], "left").toDF(a, b, "ancestor"), [a, b])
 
 
 def grid_regions(cells: DataFrame, x: str, y: str, width: int, height: int) -> DataFrame:

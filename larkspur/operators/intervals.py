@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.functions.time import MICROS_PER_DAY
+from larkspur.operators.joins import with_group_columns
 from larkspur.session import work_dir
 
 
@@ -48,20 +50,35 @@ def overlap_pairs(
     return pairs.select(*keys, F.col("a__id").alias(id_col + "_a"), F.col("b__id").alias(id_col + "_b"))
 
 
-def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+def _carried(rows: DataFrame, keys: Sequence[str], bucket: str, total: Column, across: Callable[[Column], Column], out: str) -> DataFrame:
+    """Add what the buckets before a row's own add up to: ``across`` over their ``total``, one small row a bucket."""
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, bucket).agg(total.alias(out)).select(*keys, bucket, across(F.col(out)).over(earlier).alias(out))
+    return with_group_columns(rows, sums, [*keys, bucket])
+
+
+def merge_intervals(
+    df: DataFrame, keys: Sequence[str], start: str, end: str, bucket_micros: int = 30 * MICROS_PER_DAY
+) -> DataFrame:
     """Coalesce overlapping or touching intervals per key; an open (NULL) end absorbs all later ones.
 
     Each interval opens a new window when it starts after every earlier
-    interval has ended (running maximum of earlier ends).
+    interval has ended. Intervals are sorted within buckets of their start; how
+    far earlier buckets reach, and how many windows they open, is carried over,
+    so a key with very many intervals is spread over its buckets.
     """
-    keys = list(keys)
-    inf = F.lit(2**62)
+    keys, inf = list(keys), F.lit(2**62)
     data = df.select(*keys, F.unix_micros(start).alias("__s"), F.coalesce(F.unix_micros(end), inf).alias("__e"))
-    w = Window.partitionBy(*keys).orderBy("__s", "__e")
-    reach = F.max("__e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = data.withColumn("__new", F.when(reach.isNull() | (F.col("__s") > reach), 1).otherwise(0))
-    grouped = flagged.withColumn("__grp", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = grouped.groupBy(*keys, "__grp").agg(
+    data = data.withColumn("__b", F.floor(F.col("__s") / bucket_micros))
+    order = Window.partitionBy(*keys, "__b").orderBy("__s", "__e")
+    reached = _carried(data, keys, "__b", F.max("__e"), F.max, "__far").withColumn(
+        "__reach", F.greatest("__far", F.max("__e").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    flagged = reached.withColumn("__new", F.when(F.col("__reach").isNull() | (F.col("__s") > F.col("__reach")), 1).otherwise(0))
+    numbered = _carried(flagged, keys, "__b", F.sum("__new"), F.sum, "__opened").withColumn(
+        "__grp", F.coalesce("__opened", F.lit(0)) + F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    merged = numbered.groupBy(*keys, "__grp").agg(
         F.min("__s").alias("__ws"), F.max("__e").alias("__we"), F.count(F.lit(1)).alias("visits")
     )
     return merged.select(
@@ -72,6 +89,28 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     )
 
 
+def covered_per_day(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per key and UTC day the microseconds covered by at least one interval: ``day, covered``.
+
+    Intervals are cut at midnight, so days are summed independently. Intervals
+    without an end, or that end at or before their start, cover nothing, and
+    days without covered time are left out.
+    """
+    keys = list(keys)
+    s, e = F.unix_micros(start), F.unix_micros(end)
+    day = lambda t: F.floor(t / MICROS_PER_DAY)
+    cut = df.filter(e > s).select(*keys, s.alias("__s"), e.alias("__e"), F.explode(F.sequence(day(s), day(e - 1))).alias("__d"))
+    midnight = F.col("__d") * MICROS_PER_DAY
+    parts = cut.select(*keys, "__d", F.greatest("__s", midnight).alias("__s"), F.least("__e", midnight + MICROS_PER_DAY).alias("__e"))
+    earlier = Window.partitionBy(*keys, "__d").orderBy("__s", "__e").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.col("__e") - F.greatest(F.col("__s"), F.max("__e").over(earlier)), F.lit(0))
+    return (
+        parts.withColumn("__added", added)
+        .groupBy(*keys, F.date_from_unix_date(F.col("__d").cast("int")).alias("day"))
+        .agg(F.sum("__added").alias("covered"))
+    )
+
+
 def peak_concurrency(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Largest number of half-open intervals ``[start, end)`` active at once, per key.
 

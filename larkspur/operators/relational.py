@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.ordering import positions
 from larkspur.operators.scalars import attach_totals
+from larkspur.operators.selection import with_percentile
 
 RANKERS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
 
@@ -222,8 +223,7 @@ def complement_pairs(df: DataFrame, keys: Sequence[str], id_col: str, amount: st
 
 def filter_by_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float, op: str = ">=") -> DataFrame:
     """Rows whose ``value`` is at or above (``>=``) or equal to (``==``) their group's interpolated percentile."""
-    cut = df.groupBy(*keys).agg(F.percentile(F.col(value).cast("double"), p).alias("__cut"))
-    joined = df.join(cut, list(keys)) if keys else attach_totals(df, cut)
+    joined = with_percentile(df, keys, value, p, "__cut")
     cond = F.col(value) >= F.col("__cut") if op == ">=" else F.col(value) == F.col("__cut")
     return joined.filter(cond).drop("__cut")
 

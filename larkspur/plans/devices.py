@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
-from larkspur.operators.intervals import merge_intervals, overlap_pairs, peak_concurrency
+from larkspur.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date, utc_timestamp
+from larkspur.operators.intervals import covered_per_day, merge_intervals, overlap_pairs, peak_concurrency
 from larkspur.operators.ordering import asof_join
 from larkspur.operators.windows import carry_last_non_null, rolling_multi
 from larkspur.sources.tables import read_table
@@ -245,3 +245,35 @@ p AS (
 )
 SELECT technician, max(active) AS peak, max(active) > 1 AS conflict FROM p GROUP BY technician
 """
+
+
+def device_downtime_share(spark: SparkSession, base_dir: str, as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Minutes and share of each UTC day a device was under maintenance; open visits last until ``as_of``."""
+    visits = read_table(spark, base_dir, "device_service").select(
+        "device_id", "started_at", F.coalesce("ended_at", utc_timestamp(as_of)).alias("ended_at")
+    )
+    return covered_per_day(visits, ["device_id"], "started_at", "ended_at").select(
+        "device_id",
+        "day",
+        (F.col("covered") / MICROS_PER_MINUTE).alias("downtime_minutes"),
+        (F.col("covered") / MICROS_PER_DAY).alias("downtime_share"),
+    )
+
+
+DEVICE_DOWNTIME_SHARE_SQL = """
+WITH v AS (
+  SELECT device_id, epoch_us(started_at) AS s, epoch_us(coalesce(ended_at, TIMESTAMPTZ '2024-04-01 00:00:00+00')) AS e FROM device_service
+), flagged AS (
+  SELECT *, CASE WHEN s <= max(e) OVER (PARTITION BY device_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS is_new
+  FROM v WHERE e > s
+), merged AS (
+  SELECT device_id, min(s) AS s, max(e) AS e FROM (
+    SELECT *, sum(is_new) OVER (PARTITION BY device_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS g FROM flagged) GROUP BY device_id, g
+), days AS (
+  SELECT device_id, s, e, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS d FROM merged
+)
+SELECT device_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+       sum(least(e, (d + 1) * 86400000000) - greatest(s, d * 86400000000)) / 60000000.0 AS downtime_minutes,
+       sum(least(e, (d + 1) * 86400000000) - greatest(s, d * 86400000000)) / 86400000000.0 AS downtime_share
+FROM days GROUP BY device_id, d
+"""

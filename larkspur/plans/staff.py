@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.graphs import hierarchy_paths
+from larkspur.operators.graphs import common_ancestor, hierarchy_paths
+from larkspur.operators.ordering import positions
 from larkspur.sources.tables import read_table
 
 AGE_REFERENCE = "2024-01-01"
@@ -138,3 +139,22 @@ SELECT p.emp_id, CAST(sum(s.salary) AS BIGINT) AS path_salary, max(s.salary) AS
        NOT EXISTS (SELECT 1 FROM staff c WHERE c.manager_id = p.emp_id) AS is_leaf
 FROM p JOIN staff s ON s.emp_id = p.anc GROUP BY p.emp_id
 """
+
+
+def lowest_common_manager(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every two people hired one after the other in a department, the lowest manager they share."""
+    staff = read_table(spark, base_dir, "staff").select("emp_id", "manager_id", "dept", "hire_date")
+    hired = positions(staff.filter("dept is not null"), ["dept"], F.year("hire_date"), [F.col("hire_date"), F.col("emp_id")])
+    following = hired.select("dept", (F.col("position") - 1).alias("position"), F.col("emp_id").alias("second_id"))
+    pairs = hired.select("dept", "position", F.col("emp_id").alias("first_id")).join(following, ["dept", "position"])
+    found = common_ancestor(staff, "emp_id", "manager_id", pairs, "first_id", "second_id")
+    return found.withColumnRenamed("ancestor", "common_manager")
+
+
+LOWEST_COMMON_MANAGER_SQL = STAFF_TREE_SQL + """
+, pairs AS (
+  SELECT emp_id AS first_id, lead(emp_id) OVER (PARTITION BY dept ORDER BY hire_date, emp_id) AS second_id FROM staff WHERE dept IS NOT NULL
+)
+SELECT first_id, second_id, list_filter(list_reverse(a.chain), lambda x: list_contains(b.chain, x))[1] AS common_manager
+FROM pairs LEFT JOIN t a ON a.emp_id = first_id LEFT JOIN t b ON b.emp_id = second_id WHERE second_id IS NOT NULL
+"""

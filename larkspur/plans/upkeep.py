@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.operators.clustering import KEY, with_z_order
 from larkspur.session import fresh_dir
 from larkspur.sources.tables import table_path
 from larkspur.sources.versions import read_version, versions, write_version
@@ -81,6 +82,7 @@ def compact_table(
     table_root: str,
     cluster_by: list[str],
     target_bytes: int = 512 * MB,
+    z_order: bool = False,
 ) -> DataFrame:
     """Rewrite ``source`` as the next version under ``table_root``; returns the audit row.
 
@@ -89,6 +91,8 @@ def compact_table(
     partitioned on ``cluster_by`` (boundaries sampled from the data, so a hot
     leading key is split over several files by the next column) and sorted
     within each file, which gives tight per-row-group min/max statistics.
+    With ``z_order`` files follow the Z-order curve of these columns instead, so
+    that a filter on any one of them skips most files.
     The new version becomes visible only when its write completes, so readers
     see the old table or the new one, never a mix. An audit row with file
     counts, bytes and rows before and after is appended under ``_audit``.
@@ -98,9 +102,10 @@ def compact_table(
     files_before, bytes_before = file_stats(spark, source)
     n_files = max(1, math.ceil(bytes_before / target_bytes))
     rows = spark.read.parquet(source)
-    clustered = rows.repartitionByRange(n_files, *[F.col(c).asc_nulls_first() for c in cluster_by]).sortWithinPartitions(
-        *cluster_by
-    )
+    order = cluster_by
+    if z_order:
+        rows, order = with_z_order(rows, cluster_by), [KEY, *cluster_by]
+    clustered = rows.repartitionByRange(n_files, *[F.col(c).asc_nulls_first() for c in order]).sortWithinPartitions(*order).drop(KEY)
     version = write_version(clustered, table_root)
     written = f"{table_root.rstrip('/')}/v={version}"
     files_after, bytes_after = file_stats(spark, written)

@@ -15,6 +15,7 @@ CASES = [
     (dv.service_overlap_pairs, dv.SERVICE_OVERLAP_PAIRS_SQL),
     (dv.merged_service_windows, dv.MERGED_SERVICE_WINDOWS_SQL),
     (dv.peak_service_concurrency, dv.PEAK_SERVICE_CONCURRENCY_SQL),
+    (dv.device_downtime_share, dv.DEVICE_DOWNTIME_SHARE_SQL),
     (dv.forward_fill_readings, dv.FORWARD_FILL_READINGS_SQL),
     (st.stockout_periods, st.STOCKOUT_PERIODS_SQL),
     (st.stock_daily_spine, st.STOCK_DAILY_SPINE_SQL),

@@ -8,7 +8,6 @@ from larkspur.operators.graphs import (
     conversion_rates,
     dependency_layers,
     grid_regions,
-    hierarchy_paths,
 )
 from larkspur.sources.tables import read_table
 from tests.compare import assert_same, data_dir, duck
@@ -62,10 +61,9 @@ def test_dependency_layers(spark, base):
 def test_common_ancestor(spark, base):
     b = data_dir(base)
     staff = read_table(spark, b, "staff")
-    paths = hierarchy_paths(staff, "emp_id", "manager_id")
     # Made-up pairs over the table's own ids: each member with the id seven above it.
     pairs = staff.select(F.col("emp_id").alias("a"), (F.col("emp_id") + 7).alias("b"))
-    got = common_ancestor(paths, pairs, "emp_id", "a", "b")
+    got = common_ancestor(staff, "emp_id", "manager_id", pairs, "a", "b")
     assert_same(got, duck(b), ANCESTOR_SQL)
 
 

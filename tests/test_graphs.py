@@ -2,6 +2,7 @@
 
 import pytest
 
+from larkspur.operators import graphs
 from larkspur.operators.graphs import connected_components, hierarchy_paths, hop_distance
 from larkspur.plans import copurchase as cp
 from larkspur.plans import staff as sf
@@ -13,6 +14,7 @@ CASES = [
     (sf.manager_direct_reports, sf.MANAGER_DIRECT_REPORTS_SQL),
     (sf.staff_level_summary, sf.STAFF_LEVEL_SUMMARY_SQL),
     (sf.staff_path_totals, sf.STAFF_PATH_TOTALS_SQL),
+    (sf.lowest_common_manager, sf.LOWEST_COMMON_MANAGER_SQL),
     (cp.copurchase_components, cp.COPURCHASE_COMPONENTS_SQL),
     (cp.copurchase_hop_distance, cp.COPURCHASE_HOP_DISTANCE_SQL),
 ]
@@ -44,6 +46,16 @@ def test_hierarchy_skips_loops_and_dangling_managers(spark):
     assert got == {1: (1, 0, [1]), 2: (1, 1, [1, 2]), 3: (1, 2, [1, 2, 3]), 8: (8, 0, [8])}
 
 
+def test_deep_chain_takes_few_rounds(spark, monkeypatch):
+    cuts, cut = [], graphs._cut
+    monkeypatch.setattr(graphs, "_cut", lambda df: cuts.append(1) or cut(df))
+    deep = spark.range(1_000).selectExpr("id", "if(id = 0, null, id - 1) parent")
+    bad = spark.createDataFrame([(2_000, 2_001), (2_001, 2_002), (2_002, 2_000), (2_003, 2_000), (3_000, 9_999)], "id long, parent long")
+    got = hierarchy_paths(deep.union(bad), "id", "parent").selectExpr("id", "depth", "chain = sequence(0L, id) ok", "root_id").collect()
+    assert sorted(map(tuple, got)) == [(k, k, True, 0) for k in range(1_000)]
+    assert len(cuts) <= 12
+
+
 def test_hops_unreachable_is_null(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long")
     nodes = spark.createDataFrame([(i,) for i in (1, 2, 3, 5, 6)], "n long")

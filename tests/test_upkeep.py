@@ -47,6 +47,20 @@ def test_small_target_gives_clustered_files_and_audit(spark):
     assert stored.count() == 1
 
 
+def test_z_order_skips_files_by_either_column(spark):
+    base = data_dir("sf0.01")
+    source, root = table_path(base, "web_events"), fresh_dir(spark, "z_order_test")
+    columns = ["event_time", "response_ms"]
+    upkeep.compact_table(spark, source, root, columns, upkeep.file_stats(spark, source)[1] // 36, z_order=True)
+    assert_same(upkeep.read_compacted(spark, root).select(*upkeep.EVENT_COLUMNS), duck(base), upkeep.COMPACT_EVENT_FILES_SQL)
+    files = upkeep.read_compacted(spark, root).groupBy(F.input_file_name()).agg(*[f(c).alias(f.__name__ + c) for c in columns for f in (F.min, F.max)])
+    held = files.count()
+    assert held >= 30
+    for c in columns:
+        value = spark.read.parquet(source).agg(F.percentile_approx(c, 0.4)).first()[0]
+        assert files.filter((F.col(f"min{c}") <= F.lit(value)) & (F.col(f"max{c}") >= F.lit(value))).count() <= held / 3
+
+
 def test_health_flags_fragmented_tables(spark, tmp_path):
     base = data_dir("sf0.01")
     many = str(tmp_path / "web_events.parquet")
