@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.operators.joins import with_group_columns
+from larkspur.operators.groups import with_group_columns
 from larkspur.session import work_dir
 
 

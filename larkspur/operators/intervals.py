@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.time import MICROS_PER_DAY
-from larkspur.operators.joins import with_group_columns
+from larkspur.operators.groups import carried_over
 from larkspur.session import work_dir
 
 
@@ -50,13 +50,6 @@ def overlap_pairs(
     return pairs.select(*keys, F.col("a__id").alias(id_col + "_a"), F.col("b__id").alias(id_col + "_b"))
 
 
-def _carried(rows: DataFrame, keys: Sequence[str], bucket: str, total: Column, across: Callable[[Column], Column], out: str) -> DataFrame:
-    """Add what the buckets before a row's own add up to: ``across`` over their ``total``, one small row a bucket."""
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*keys, bucket).agg(total.alias(out)).select(*keys, bucket, across(F.col(out)).over(earlier).alias(out))
-    return with_group_columns(rows, sums, [*keys, bucket])
-
-
 def merge_intervals(
     df: DataFrame, keys: Sequence[str], start: str, end: str, bucket_micros: int = 30 * MICROS_PER_DAY
 ) -> DataFrame:
@@ -71,11 +64,11 @@ def merge_intervals(
     data = df.select(*keys, F.unix_micros(start).alias("__s"), F.coalesce(F.unix_micros(end), inf).alias("__e"))
     data = data.withColumn("__b", F.floor(F.col("__s") / bucket_micros))
     order = Window.partitionBy(*keys, "__b").orderBy("__s", "__e")
-    reached = _carried(data, keys, "__b", F.max("__e"), F.max, "__far").withColumn(
+    reached = carried_over(data, keys, "__b", F.max("__e"), F.max, "__far").withColumn(
         "__reach", F.greatest("__far", F.max("__e").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     )
     flagged = reached.withColumn("__new", F.when(F.col("__reach").isNull() | (F.col("__s") > F.col("__reach")), 1).otherwise(0))
-    numbered = _carried(flagged, keys, "__b", F.sum("__new"), F.sum, "__opened").withColumn(
+    numbered = carried_over(flagged, keys, "__b", F.sum("__new"), F.sum, "__opened").withColumn(
         "__grp", F.coalesce("__opened", F.lit(0)) + F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
     merged = numbered.groupBy(*keys, "__grp").agg(

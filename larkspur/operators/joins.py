@@ -60,12 +60,3 @@ def feed_top_n(follows: DataFrame, posts: DataFrame, reader: str, author: str, t
     feed = edges.join(recent, author)
     w_reader = Window.partitionBy(reader).orderBy(F.col(ts).desc(), F.col(author))
     return feed.withColumn("rank", F.row_number().over(w_reader)).filter(F.col("rank") <= n)
-
-
-def with_group_columns(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row beside its group's line in ``groups`` (one per key); NULL is a key like any other."""
-    named = groups.select(*[F.col(k).alias(f"__g_{k}") for k in keys], *[c for c in groups.columns if c not in keys])
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"__g_{k}"))
-    return rows.join(named, same).drop(*[f"__g_{k}" for k in keys])

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.joins import with_group_columns
+from larkspur.operators.groups import with_group_columns
 from larkspur.session import work_dir
 
 RANGES = 1_024

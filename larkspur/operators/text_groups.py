@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 
 def word_count(df: DataFrame, text: str) -> DataFrame:
-    """Occurrences of each word: punctuation stripped, lower-cased, split on whitespace."""
-    cleaned = F.lower(F.regexp_replace(F.col(text), r"\p{Punct}", ""))
-    words = df.select(F.explode(F.split(F.trim(cleaned), r"\s+")).alias("word")).filter(F.col("word") != "")
+    """Occurrences of each word: punctuation of any script removed, lower-cased, split at white space of any kind."""
+    cleaned = F.lower(F.regexp_replace(F.col(text), r"[\p{Punct}\p{IsPunctuation}]+", ""))
+    words = df.select(F.explode(F.split(cleaned, r"\p{IsWhite_Space}+")).alias("word")).filter(F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

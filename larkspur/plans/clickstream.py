@@ -810,3 +810,29 @@ r AS (
 )
 SELECT device, place, category, views, share_pct FROM r WHERE place <= 3
 """
+
+
+DEVICE_PRIORITY = ["mobile", "desktop", "tablet"]
+
+
+def daily_event_by_device_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One event per user, day and event type: from the preferred device, then the earliest."""
+    event = F.struct("user_id", "event_type", "event_time", "device")
+    first = read_table(spark, base_dir, "web_events").groupBy("event_id").agg(F.min_by(event, "ingested_at").alias("e"))
+    rank = F.coalesce(*[F.when(normalized("e.device") == name, k) for k, name in enumerate(DEVICE_PRIORITY)], F.lit(len(DEVICE_PRIORITY)))
+    choice = F.struct(rank.alias("rank"), F.col("e.event_time").alias("event_time"), "event_id", F.col("e.device").alias("device"))
+    return (
+        first.filter("e.user_id is not null")
+        .groupBy(F.col("e.user_id").alias("user_id"), utc_date("e.event_time").alias("day"), normalized("e.event_type").alias("event_type"))
+        .agg(F.min(choice).alias("c"))
+        .select("user_id", "day", "event_type", "c.device", "c.event_time", "c.event_id")
+    )
+
+
+DAILY_EVENT_BY_DEVICE_PRIORITY_SQL = """
+WITH e AS (SELECT * FROM web_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1)
+SELECT user_id, CAST(timezone('UTC', event_time) AS DATE) AS day, lower(trim(event_type)) AS event_type, device, event_time, event_id
+FROM e WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, CAST(timezone('UTC', event_time) AS DATE), lower(trim(event_type))
+  ORDER BY coalesce(list_position(['mobile', 'desktop', 'tablet'], lower(trim(device))), 9), event_time, event_id) = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date, utc_timestamp
 from larkspur.operators.intervals import covered_per_day, merge_intervals, overlap_pairs, peak_concurrency
 from larkspur.operators.ordering import asof_join
+from larkspur.operators.scalars import attach_totals
 from larkspur.operators.windows import carry_last_non_null, rolling_multi
 from larkspur.sources.tables import read_table
 
@@ -277,3 +278,25 @@ SELECT device_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
        sum(least(e, (d + 1) * 86400000000) - greatest(s, d * 86400000000)) / 86400000000.0 AS downtime_share
 FROM days GROUP BY device_id, d
 """
+
+
+def device_silent_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken runs of days without a reading, from a device's first reading to the latest day of any device."""
+    days = read_table(spark, base_dir, "device_readings").select("device_id", utc_date("reading_time").alias("day")).distinct()
+    after = attach_totals(days.select("device_id").distinct(), days.agg(F.date_add(F.max("day"), 1).alias("day")))
+    following = F.lead("day").over(Window.partitionBy("device_id").orderBy("day"))  # a row a day at most
+    silent = days.unionByName(after).withColumn("next", following).withColumn("days", (F.datediff("next", "day") - 1).cast("long"))
+    return silent.filter("days > 0").select(
+        "device_id", F.date_add("day", 1).alias("silent_from"), F.date_sub("next", 1).alias("silent_to"), "days"
+    )
+
+
+DEVICE_SILENT_PERIODS_SQL = """
+WITH d AS (SELECT DISTINCT device_id, CAST(timezone('UTC', reading_time) AS DATE) AS day FROM device_readings),
+span AS (SELECT device_id, min(day) AS first, (SELECT max(day) FROM d) AS last FROM d GROUP BY device_id),
+missing AS (
+  SELECT s.device_id, s.day FROM (SELECT device_id, CAST(unnest(range(first, last + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM span) s
+  ANTI JOIN d ON d.device_id = s.device_id AND d.day = s.day
+), runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY device_id ORDER BY day) AS INTEGER) AS run FROM missing)
+SELECT device_id, min(day) AS silent_from, max(day) AS silent_to, count(*) AS days FROM runs GROUP BY device_id, run
+"""

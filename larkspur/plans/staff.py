@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.graphs import common_ancestor, hierarchy_paths
 from larkspur.operators.ordering import positions
+from larkspur.operators.relational import nth_highest
 from larkspur.sources.tables import read_table
 
 AGE_REFERENCE = "2024-01-01"
@@ -158,3 +159,20 @@ LOWEST_COMMON_MANAGER_SQL = STAFF_TREE_SQL + """
 SELECT first_id, second_id, list_filter(list_reverse(a.chain), lambda x: list_contains(b.chain, x))[1] AS common_manager
 FROM pairs LEFT JOIN t a ON a.emp_id = first_id LEFT JOIN t b ON b.emp_id = second_id WHERE second_id IS NOT NULL
 """
+
+
+def nth_highest_salary(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
+    """The n-th highest distinct salary of the company and of each department, NULL where there are fewer."""
+    staff = read_table(spark, base_dir, "staff").select("dept", "salary")
+    company = nth_highest(staff, [], "salary", n).select(F.lit("company").alias("scope"), F.lit(None).cast("string").alias("dept"), "salary")
+    depts = staff.select("dept").filter("dept is not null").distinct()
+    return company.unionByName(
+        depts.join(nth_highest(staff, ["dept"], "salary", n), "dept", "left").select(F.lit("department").alias("scope"), "dept", "salary")
+    )
+
+
+NTH_HIGHEST_SALARY_SQL = """
+SELECT 'company' AS scope, NULL AS dept, list_reverse_sort(list(DISTINCT salary) FILTER (WHERE salary IS NOT NULL))[2] AS salary FROM staff
+UNION ALL
+SELECT 'department', dept, list_reverse_sort(list(DISTINCT salary) FILTER (WHERE salary IS NOT NULL))[2] FROM staff WHERE dept IS NOT NULL GROUP BY dept
+"""
