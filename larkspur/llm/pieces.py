@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from larkspur.llm.batches import use_short_batches
 from larkspur.sources.tables import read_table
 
 SPACE = "▁"
@@ -159,6 +160,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", g
     All other columns are kept. Texts longer than ``giant`` characters are
     solved in chunks of about ``chunk`` characters, with the same ids.
     """
+    use_short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @pandas_udf("array<int>")
