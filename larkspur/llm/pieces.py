@@ -27,7 +27,7 @@ SPACE = "▁"
 #: Stands for a SPACE sign that the text itself holds; such a sign is spelled in bytes.
 SIGN = "\ufdd0"
 GIANT_CHARS = 1 << 16
-MOST_SOLVED = 200_000  # words that a worker remembers
+MOST_SOLVED = 600_000  # words that a worker remembers
 CHUNK_CHARS = 1 << 14
 #: Stretches that begin at a run of spaces; and finer ones, which also part punctuation and other signs
 #: from letters and digits, but for stretches with an underscore, since pieces join it to either.
