@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.batches import use_short_batches
 from larkspur.llm.contamination import WINDOW, find_passages
 from larkspur.llm.line_templates import drop_repeated_lines
 from larkspur.llm.pieces import Vocabulary, encode_pieces, model_path
@@ -33,6 +34,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one of the smallest id."""
+    use_short_batches(spark)
     found = similar_components(docs, size=5, percent=80)
     others = found.filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
