@@ -272,7 +272,7 @@ def endpoint_health(spark: SparkSession, base_dir: str, min_failure_pct: float =
     ev = distinct_events(spark, base_dir, "page_url", "status_code", "response_ms")
     agg = ev.groupBy(url_path("page_url").alias("endpoint")).agg(
         F.count(F.lit(1)).alias("requests"),
-        (F.avg((F.col("status_code") >= 400).cast("double")) * 100).alias("failure_pct"),
+        (F.count_if(F.col("status_code") >= 400) / F.count(F.lit(1)) * 100).alias("failure_pct"),
         F.percentile_approx("response_ms", 0.95, 10000).cast("double").alias("p95_ms"),
     )
     return agg.filter(F.col("failure_pct") > min_failure_pct).orderBy(F.col("p95_ms").desc_nulls_last())
