@@ -1,14 +1,16 @@
 """Dropping lines that repeat across documents up to their variable fields.
 
 Lines are sorted into a tree of fixed depth, as log parsers do: first by their
-number of tokens, then by their leading tokens, with numbers masked. Under each
-leaf a template keeps most of a line's tokens and leaves one stretch of them
-free, so lines that differ in a name, a date or a short edit share a template.
-A template that several documents hold is boilerplate: it stays in the first of
-them and goes from the others.
-
-Only built-in functions run, and only hashes of lines are shuffled to find the
-templates; texts move once, to be rewritten.
+number of tokens, then by their leading tokens, with numbers masked. The lines
+under a leaf show which of their tokens are fixed: the most frequent token of
+each position belongs to the leaf's template. A line follows the template if it
+differs in few scattered tokens, its fields; a longer stretch of other words is
+text of its own, and such a line stays. A template that recurs is boilerplate:
+it stays in the first document that has it and goes from the others. So does
+any line that an earlier document has word for word.
+
+Only built-in functions run. Texts move once, to be rewritten; before that, only
+hashes of lines do, and the wording of lines under leaves that could recur.
 """
 
 from __future__ import annotations
@@ -16,80 +18,90 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.session import fresh_dir
 from larkspur.sources.tables import read_table
 
-#: Shorter lines have too few tokens to leave some free: their exact text is their template.
-MIN_TOKENS = 6
+#: So many leading tokens of a line lead to its leaf.
 LEADING = 3
-STRETCHES = 4
+#: At most one token in so many may be a field.
+TOKENS_PER_FIELD = 4
+#: So many neighbouring tokens that differ from the template are text of a line's own.
+OWN_TEXT = 3
+#: A template recurs if lines of at least so many documents follow it.
+RECURRENCE = 3
 
 
-def templates(line: Column) -> Column:
-    """Place of a line in the tree: its ``leaf`` and its ``templates``, which each leave another quarter of its tokens free."""
-    tokens = F.split(F.regexp_replace(line, "[0-9]+", "0"), " ")
+def leaf(line: Column) -> Column:
+    """Place of a line in the tree, by its number of tokens and its leading ones."""
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, F.regexp_replace(F.substring_index(line, " ", LEADING), "[0-9]+", "0"))
 
-    def of(t: Column) -> Column:
-        n = F.size(t)
-        free = lambda k: (F.floor(n * (k + 1) / STRETCHES) - F.floor(n * k / STRETCHES)).cast("int")
-        begin = lambda k: F.floor(n * k / STRETCHES).cast("int") + 1
-        parts = F.array(*[F.xxhash64(F.slice(t, begin(F.lit(k)), free(F.lit(k)))) for k in range(STRETCHES)])
-        return F.struct(F.xxhash64(n, F.slice(t, 1, LEADING)).alias("leaf"), parts.alias("parts"))
 
-    def named(place: Column) -> Column:
-        leaf, parts = place["leaf"], place["parts"]
-        rest = lambda k: [parts[j] for j in range(STRETCHES) if j != k]
-        return F.struct(
-            leaf.alias("leaf"),
-            F.array(*[F.xxhash64(leaf, F.lit(k), *rest(k)) for k in range(STRETCHES)]).alias("templates"),
-        )
+def learn_templates(lines: DataFrame) -> DataFrame:
+    """``(leaf, template)``: hashes of the most frequent token at each position of the ``tokens`` of a leaf's lines."""
+    counts = lines.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
+    fixed = counts.groupBy("leaf", "at").agg(F.max(F.struct("count", "token"))["token"].alias("token"))
+    in_order = F.array_sort(F.collect_list(F.struct("at", "token")))
+    return fixed.groupBy("leaf").agg(F.transform(in_order, lambda t: t["token"]).alias("template"))
 
-    return F.transform(F.transform(F.array(tokens), of), named)[0]
 
+def follows(tokens: Column, template: Column) -> Column:
+    """Whether a line differs from a template of equal length in its fields only."""
+    differs = F.array_join(F.zip_with(tokens, template, lambda a, b: F.when(a == b, "0").otherwise("1")), "")
+    fields = F.length(F.replace(differs, F.lit("0"), F.lit("")))
+    return (fields * TOKENS_PER_FIELD <= F.size(tokens)) & ~F.contains(differs, F.lit("1" * OWN_TEXT))
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_tokens: int = MIN_TOKENS) -> DataFrame:
-    """Rewrite ``text`` without the lines whose template an earlier document holds; adds ``n_dropped``.
 
-    Earlier means a smaller id. Lines of fewer than ``min_tokens`` tokens go
-    only where an earlier document has the same line. Blank lines, and repeats
-    within one document, stay. All rows and other columns are kept;
-    NULL and empty texts stay as they are, and a document without id is told
-    apart by its text. Repeated rows of one document are treated alike.
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", recurrence: int = RECURRENCE) -> DataFrame:
+    """Rewrite ``text`` without the lines that earlier documents have; adds ``n_dropped`` or replaces it.
+
+    A line goes if an earlier document has the same line, or if it follows its
+    leaf's template, lines of ``recurrence`` documents do, and one of these is
+    earlier. Earlier means a smaller id. Blank lines, and repeats within one
+    document, stay. All rows and other columns are kept; NULL and empty texts
+    stay as they are. Documents without a numeric id are told apart and ordered
+    by a hash of id and text. Repeated rows of one document are treated alike.
     """
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "lines")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        # a written table has a known size, by which Spark decides whether to broadcast it
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     keyed = docs.withColumn("__hash", F.xxhash64(F.coalesce(F.col(text), F.lit("")))).withColumn(
-        "__doc", F.coalesce(F.col(doc_id).cast("long"), F.col("__hash"))
+        "__doc", F.coalesce(F.col(doc_id).try_cast("long"), F.xxhash64(F.col(doc_id), F.col(text)))
     )
-    lines = keyed.select("__doc", "__hash", F.posexplode(F.split(text, "\n")).alias("no", "line")).filter(F.trim("line") != "")
-    short = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) < min_tokens - 1
-    exact = F.xxhash64("line")
-    place = F.when(short, F.struct(exact.alias("leaf"), F.array(exact).alias("templates"))).otherwise(templates(F.col("line")))
-    placed = lines.select("__doc", "__hash", "no", place.alias("at")).select(
-        "__doc", "__hash", "no", "at.leaf", "at.templates"
-    )
-    placed = placed.checkpoint()
-    # only lines under a leaf that several documents reach can share a template
-    places = placed.join(_shared(placed, "leaf").drop("first"), "leaf").select("__doc", "__hash", "no", F.explode("templates").alias("template"))
-    first = _shared(places, "template")
-    repeated = (
-        places.join(first, "template")
-        .filter(F.col("__doc") > F.col("first"))
-        .groupBy("__doc", "__hash")
-        .agg(F.collect_set("no").alias("__gone"))
+    lines = (
+        keyed.select("__doc", "__hash", F.posexplode(F.split(text, "\n")).alias("no", "line"))
+        .filter(F.trim("line") != "")
+        .withColumn("leaf", leaf(F.col("line")))
     )
+    placed = stored(lines.withColumn("line", F.xxhash64("line")), "placed")
+
+    ends = placed.groupBy("line").agg(F.min("__doc").alias("first"), F.max("__doc").alias("last")).filter("first < last")
+    same = placed.join(ends, "line").filter("__doc > first").select("__doc", "__hash", "no")
+
+    # a leaf whose lines are all equal has no fields to learn
+    varied = placed.groupBy("leaf").agg(F.count_distinct("__doc").alias("docs"), F.min("line").alias("a"), F.max("line").alias("b"))
+    varied = stored(varied.filter((F.col("docs") >= recurrence) & (F.col("a") < F.col("b"))).select("leaf"), "leaves")
+    worded = lines.join(varied, "leaf").withColumn("tokens", F.transform(F.split("line", " "), lambda t: F.hash(t))).drop("line")
+    worded = stored(worded, "worded")
+    matched = worded.join(stored(learn_templates(worded), "templates"), "leaf").filter(follows(F.col("tokens"), F.col("template")))
+    matched = stored(matched.select("__doc", "__hash", "no", "leaf"), "matched")
+    recurring = matched.groupBy("leaf").agg(F.count_distinct("__doc").alias("docs"), F.min("__doc").alias("first"))
+    alike = matched.join(recurring.filter(F.col("docs") >= recurrence), "leaf").filter("__doc > first").select("__doc", "__hash", "no")
+
+    repeated = same.union(alike).groupBy("__doc", "__hash").agg(F.collect_set("no").alias("__gone"))
     kept = F.filter(F.split(text, "\n"), lambda line, no: ~F.array_contains("__gone", no))
     return (
         keyed.join(repeated, ["__doc", "__hash"], "left")
         .withColumn(text, F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
         .withColumn("n_dropped", F.coalesce(F.size("__gone"), F.lit(0)).cast("long"))
-        .select(*docs.columns, "n_dropped")
+        .select(*[c for c in docs.columns if c.lower() != "n_dropped"], "n_dropped")
     )
 
 
-def _shared(places: DataFrame, column: str) -> DataFrame:
-    """Values of a column that several documents have, with the first of those documents."""
-    ends = places.groupBy(column).agg(F.min("__doc").alias("first"), F.max("__doc").alias("last"))
-    return ends.filter("first < last").select(column, "first")
-
-
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without boilerplate lines, and how many went."""
     return drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -1,6 +1,8 @@
 """Repeated strings, line templates and near duplicates against brute force on small made-up rows."""
 
 import random
+import re
+from collections import Counter
 
 from larkspur.llm.line_templates import drop_repeated_lines
 from larkspur.llm.repeated_text import remove_repeats
@@ -34,11 +36,61 @@ def test_repeated_strings_match_brute_force(spark):
 
 def test_lines_that_repeat_up_to_a_field_stay_once(spark):
     line = "Served by node {} in 12 ms from the north cache today"
-    texts = [f"Own text one.\n{line.format('a1')}", f"{line.format('b77')}\nOwn text two.", "short line\nshort line", "short line", None, ""]
+    texts = [f"Own text one.\n{line.format('a1')}", f"{line.format('b77')}\nOwn text two.", "short line\nshort line", "short line", None, "", line.format("c3")]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)] + [(None, texts[0], None)], DOCS)
     got = {r["doc_id"]: (r["text"], r["n_dropped"], r["lang"]) for r in drop_repeated_lines(docs.filter("doc_id is not null")).collect()}
-    assert got == {0: (texts[0], 0, "en"), 1: ("Own text two.", 1, "en"), 2: (texts[2], 0, "en"), 3: ("", 1, "en"), 4: (None, 0, "en"), 5: ("", 0, "en")}
-    assert drop_repeated_lines(docs).count() == 7
+    assert got == {
+        0: (texts[0], 0, "en"), 1: ("Own text two.", 1, "en"), 2: (texts[2], 0, "en"), 3: ("", 1, "en"), 4: (None, 0, "en"), 5: ("", 0, "en"), 6: ("", 1, "en"),
+    }
+    assert drop_repeated_lines(docs).count() == 8
+
+
+def test_lines_with_text_of_their_own_stay(spark):
+    shared = " ".join(f"w{i}" for i in range(75))
+    own = lambda k: " ".join(f"own{k}x{i}" for i in range(25))
+    texts = [f"{shared} {own(k)}" for k in range(4)]  # a long common beginning, then other text
+    texts += ["The capital city of Spain is Madrid", "The capital city of Spain is large"]  # two documents are no template
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == dict(enumerate(texts))
+
+
+def test_line_templates_match_brute_force(spark):
+    rng = random.Random(11)
+    base = [[f"b{k}w{rng.randrange(30)}" for _ in range(n)] for k, n in enumerate((5, 9, 14, 40))]
+    texts = []
+    for _ in range(40):
+        lines = []
+        for words in rng.sample(base, 3):
+            line = list(words)
+            for _ in range(rng.choice([0, 1, 2, 2, 5])):
+                line[rng.randrange(3, len(line))] = f"f{rng.randrange(400)}"
+            lines.append(" ".join(line))
+        texts.append("\n".join(lines))
+    leaves, seen = {}, {}
+    for i, t in enumerate(texts):
+        for line in t.split("\n"):
+            words = line.split(" ")
+            leaves.setdefault((len(words), *(re.sub("[0-9]+", "0", w) for w in words[:3])), []).append((i, line))
+            seen.setdefault(line, i)
+    gone = {(i, line) for rows in leaves.values() for i, line in rows if i > seen[line]}
+    for rows in leaves.values():
+        columns = [Counter(tokens).most_common(2) for tokens in zip(*(line.split(" ") for _, line in rows))]
+        assert all(len(c) == 1 or c[0][1] > c[1][1] for c in columns)  # no ties, so the template is certain
+        follow = []
+        for i, line in rows:
+            marks = "".join("01"[w != c[0][0]] for w, c in zip(line.split(" "), columns))
+            if 4 * marks.count("1") <= len(marks) and "111" not in marks:
+                follow.append((i, line))
+        if len({i for i, _ in follow}) >= 3:
+            gone |= {(i, line) for i, line in follow if i > min(follow)[0]}
+    want = {i: "\n".join(line for line in t.split("\n") if (i, line) not in gone) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, n_dropped int")
+    got = drop_repeated_lines(docs)
+    assert got.columns == ["doc_id", "text", "n_dropped"]
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == want
+    assert drop_repeated_lines(docs.limit(0)).count() == 0
+    named = docs.selectExpr("concat('page-', doc_id) AS doc_id", "text")
+    assert sum(r["n_dropped"] for r in drop_repeated_lines(named).collect()) == len(gone)
 
 
 def test_short_lines_go_by_their_exact_text(spark):
