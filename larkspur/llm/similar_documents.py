@@ -25,18 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from xxhash import xxh3_64_intdigest
 
+from larkspur.llm.batches import use_short_batches
 from larkspur.operators.graphs import connected_components
 from larkspur.sources.tables import read_table
 
 BAND = 1.5
-BLOCK = 5_000
+#: Blocks of a cluster hold about so many shingles, so the memory of a comparison depends on no text's length.
+SHINGLES_PER_BLOCK = 1_000_000
+#: Hashes of so many words are remembered in each Python worker.
+WORDS_REMEMBERED = 200_000
 PARTS_AT_ONCE = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= WORDS_REMEMBERED:
             self.clear()
         self[word] = value = xxh3_64_intdigest(word)
         return value
@@ -232,7 +236,9 @@ def similar_components(
     # similar sets are of similar size: a cluster is searched band by band, and the smaller set visits the larger one's
     band = lambda n: F.floor(F.log(n) / math.log(BAND) + 1e-9).cast("int")
     bands = F.explode(F.sequence(band(F.col("n")), band(F.col("n") * 100 / percent))).alias("band")
-    blocks = members.select("cluster", bands).groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = members.select("cluster", "n", bands).groupBy("cluster", "band").agg(
+        F.ceil(F.sum("n") / SHINGLES_PER_BLOCK).cast("int").alias("blocks")
+    )
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         hashes, sets = _WordHashes(), {}
@@ -266,4 +272,5 @@ def similar_components(
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate component of every document: three-word shingles, similarity 0.9."""
+    use_short_batches(spark)
     return similar_components(read_table(spark, base_dir, "documents"))
