@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from larkspur.llm import similar_documents
 from larkspur.llm.line_templates import drop_repeated_lines
 from larkspur.llm.repeated_text import remove_repeats
 from larkspur.llm.similar_documents import similar_components
@@ -125,3 +126,11 @@ def test_near_duplicates_match_brute_force(spark):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_components(docs).collect()}
     assert got == {**{i: (len(s), label[i]) for i, s in enumerate(sets)}, None: (1, None)}
     assert len(set(label)) < len(texts)
+
+
+def test_near_duplicates_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "SHINGLES_PER_BLOCK", 150)  # some copies a block
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words, f"end{k}"]) for k in range(12)] + ["a text of its own"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
+    assert {r["doc_id"]: r["component_id"] for r in similar_components(docs).collect()} == {**dict.fromkeys(range(12), 0), 12: 12}
