@@ -9,8 +9,9 @@ document's short inverted lists are merged first, and what occurs in enough of
 them is looked up in the long lists by binary search (T-occurrence search with
 divide-skip). No pair of similar texts is missed, and no list of pairs is built.
 
-Exact copies count as one text. A cluster of any size is searched by bands of
-set size, in pairs of bounded blocks.
+Exact copies count as one text. A part that many sets share and a cluster of
+any size are both searched in pairs of bounded blocks, clusters by bands of set
+size.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SHINGLES_PER_BLOCK = 1_000_000
 #: Hashes of so many words are remembered in each Python worker.
 WORDS_REMEMBERED = 200_000
 PARTS_AT_ONCE = 500_000
+#: A part that more sets share is split into blocks of about so many.
+SETS_PER_BLOCK = 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,17 +75,25 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, for each size band in which a similar set as large or larger may lie.
 
     Similar sets differ in at most a share ``(100 - percent) / (100 + percent)``
-    of their summed sizes, which in a band are ``top`` each at most. One part
-    more than that leaves a part without difference.
+    of their summed sizes, which in a band are ``top`` each at most. More parts
+    than that leave a part without difference. Empty parts would be common to
+    unrelated sets, so they are left out wherever the set has more filled parts
+    than it can have differences: one of those then agrees, and is filled in
+    the other set too.
     """
     n, found = len(shingles), []
     band = lambda m: int(math.log(m) / math.log(BAND) + 1e-9)
     for b in range(band(n), band(max(n, n * 100 // percent)) + 1):
         top = math.ceil(BAND ** (b + 1)) + 1
-        parts = 2 * top * (100 - percent) // (100 + percent) + 1
+        most = 2 * top * (100 - percent) // (100 + percent)
+        parts = most + most // 20 + 4  # some to spare for empty ones
+        place = ((shingles >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, dtype=np.uint64)
-        np.add.at(sums, (shingles >> np.uint64(33)) % np.uint64(parts), _mixed(shingles))
-        found.append(_mixed(sums + np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(b)))
+        np.add.at(sums, place, _mixed(shingles))
+        signatures = _mixed(sums + np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(b))
+        filled = np.bincount(place, minlength=parts) > 0
+        differences = (n + min(top, n * 100 // percent)) * (100 - percent) // (100 + percent)
+        found.append(signatures[filled] if filled.sum() > differences else signatures)
     return np.concatenate(found)
 
 
@@ -216,10 +227,15 @@ def similar_components(
     # only hashes are shuffled here; both uses read the same filtered rows, so Spark shuffles them once
     parts = plain.filter("doc_id is not null").select("text").mapInPandas(cut, "same long, part long")
     parts = parts.filter("same is not null and part is not null").repartition("part")
-    shared = parts.groupBy("part").agg(F.min("same").alias("least"), F.max("same").alias("most")).filter("least < most")
+    shared = parts.groupBy("part").agg(
+        F.min("same").alias("least"), F.max("same").alias("most"), F.ceil(F.count("*") / SETS_PER_BLOCK).cast("int").alias("blocks")
+    )
+    block, other = F.pmod("same", "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     touching = (
-        parts.join(shared.select("part"), "part")
+        parts.join(shared.filter("least < most").select("part", "blocks"), "part")
         .join(distinct.select("same", "n", "bits"), "same")
+        .select("part", "same", "n", "bits", block.alias("block"), other)
+        .withColumn("part", F.xxhash64("part", F.least("block", "other"), F.greatest("block", "other")))
         .repartition("part")
         .sortWithinPartitions("part")
         .select("part", "same", "n", "bits")

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from larkspur.llm import similar_documents
 from larkspur.llm.line_templates import drop_repeated_lines
 from larkspur.llm.repeated_text import remove_repeats
@@ -128,8 +131,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert len(set(label)) < len(texts)
 
 
-def test_near_duplicates_are_found_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(similar_documents, "SHINGLES_PER_BLOCK", 150)  # some copies a block
+def test_similar_sets_share_a_part_and_others_do_not():
+    rng = np.random.default_rng(8)
+    draw = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    for percent in (80, 90):
+        apart = 0
+        for n in [1, 2, 3, 5, 8, 9, 10, 13, 20, 33, 50, 75, 76, 100, 170, 256, 400, 1000] * 20:
+            a = np.unique(draw(n))
+            gone = rng.integers(0, n * (100 - percent) // 100 + 1)
+            more = (n - gone) * 100 // percent - n  # the most that keeps the sets similar
+            b = np.unique(np.r_[a[gone:], draw(max(0, more))])
+            assert 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+            parts = similar_documents.part_signatures(a, percent)
+            assert len(np.intersect1d(parts, similar_documents.part_signatures(b, percent)))
+            apart += len(np.intersect1d(parts, similar_documents.part_signatures(np.unique(draw(n)), percent))) > 0
+        assert apart <= 3  # of 360 unrelated pairs
+
+
+@pytest.mark.parametrize("bound, size", [("SHINGLES_PER_BLOCK", 150), ("SETS_PER_BLOCK", 3)])
+def test_near_duplicates_are_found_across_blocks(spark, monkeypatch, bound, size):
+    monkeypatch.setattr(similar_documents, bound, size)  # some copies a block
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join([*words, f"end{k}"]) for k in range(12)] + ["a text of its own"]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
