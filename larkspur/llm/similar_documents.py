@@ -134,32 +134,35 @@ def near_in_part(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def t_occurrence_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets: of several ways between two sets, one is kept."""
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]  # inverted lists: owners of each shingle, ascending
-    begins = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
-    ends, keys = np.r_[begins[1:], len(values)], values[begins]
+    starts = np.r_[0, np.cumsum(sizes)]
+    keys, list_of = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(list_of, kind="stable")
+    owner = np.repeat(np.arange(len(sets)), sizes)[order]  # inverted lists, one after another: owners of each shingle, ascending
+    begins = np.searchsorted(list_of[order], np.arange(len(keys) + 1))
+    lengths = np.diff(begins)
+    places = list_of[order] * len(sets) + owner  # ascending, so one binary search probes any list for any owner
     group = np.arange(len(sets))
     links = []
     for q in range(1, len(sets)):
         least = max(1, -(-sizes[q] * percent // 100))  # fewest common shingles of any similar set
-        lists = np.searchsorted(keys, sets[q])
-        lists = lists[np.argsort(ends[lists] - begins[lists], kind="stable")]
+        lists = list_of[starts[q] : starts[q + 1]]
+        lists = lists[np.argsort(lengths[lists], kind="stable")]
         aside = int(least - max(1, least // 2))  # the longest lists are only probed
-        merged = lists[: len(lists) - aside]
-        counts = np.bincount(np.concatenate([owner[begins[i] : ends[i]] for i in merged]), minlength=q)[:q]
+        merged, probed = lists[: len(lists) - aside], lists[len(lists) - aside :]
+        ends = np.cumsum(lengths[merged])
+        entries = np.arange(ends[-1]) + np.repeat(begins[merged] - ends + lengths[merged], lengths[merged])
+        counts = np.bincount(owner[entries], minlength=q)[:q]
         near = np.flatnonzero((counts >= least - aside) & (100 * np.minimum(sizes[:q], sizes[q]) >= percent * np.maximum(sizes[:q], sizes[q])))
+        at_once = 1  # one link often settles all other candidates
         while len(near):
             near = near[group[near] != group[q]]
             if not len(near):
                 break
-            some, near = near[:64], near[64:]
-            common = counts[some].copy()
-            for i in lists[len(lists) - aside :]:
-                held = owner[begins[i] : ends[i]]
-                at = np.searchsorted(held, some)
-                common += held[np.minimum(at, len(held) - 1)] == some
+            some, near = near[:at_once], near[at_once:]
+            at_once = min(2 * at_once, 64)
+            wanted = probed[:, None] * len(sets) + some
+            at = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
+            common = counts[some] + (places[at] == wanted).sum(axis=0)
             for s in some[100 * common >= percent * (sizes[some] + sizes[q] - common)]:
                 if group[s] != group[q]:
                     links.append((int(s), q))
