@@ -138,11 +138,11 @@ EVENT_COLUMNS = [
 def compact_event_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact the stored clickstream clustered by user and time; returns the rewritten rows.
 
-    The audit row is kept beside the table under ``_audit``.
+    The audit row is kept beside the table under ``_audit``. Each file is sorted
+    and written by one task, so files aim at the smallest good size.
     """
     root = fresh_dir(spark, "compacted_web_events")
-    target = (TARGET_MIN_BYTES + TARGET_MAX_BYTES) // 2
-    compact_table(spark, table_path(base_dir, "web_events"), root, ["user_id", "event_time"], target)
+    compact_table(spark, table_path(base_dir, "web_events"), root, ["user_id", "event_time"], TARGET_MIN_BYTES)
     return read_compacted(spark, root).select(*EVENT_COLUMNS)
 
 

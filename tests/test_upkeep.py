@@ -18,6 +18,14 @@ def test_compacted_events_hold_the_same_rows(spark):
     assert assert_same(got, duck(base), upkeep.COMPACT_EVENT_FILES_SQL) > 0
 
 
+def test_files_stay_near_the_smallest_good_size(spark, monkeypatch):
+    base = data_dir("sf0.01")
+    size = upkeep.file_stats(spark, table_path(base, "web_events"))[1]
+    monkeypatch.setattr(upkeep, "TARGET_MIN_BYTES", size // 4)
+    files = upkeep.compact_event_files(spark, base).select(F.input_file_name()).distinct().count()
+    assert files >= 4
+
+
 def test_compacted_odd_rows_keep_repeats_and_nulls(spark):
     base = data_dir("odd")
     assert_same(upkeep.compact_event_files(spark, base), duck(base), upkeep.COMPACT_EVENT_FILES_SQL)
