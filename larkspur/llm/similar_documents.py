@@ -76,24 +76,25 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Similar sets differ in at most a share ``(100 - percent) / (100 + percent)``
     of their summed sizes, which in a band are ``top`` each at most. More parts
-    than that leave a part without difference. Empty parts would be common to
-    unrelated sets, so they are left out wherever the set has more filled parts
-    than it can have differences: one of those then agrees, and is filled in
-    the other set too.
+    than that leave a part without difference. Parts of few shingles are often
+    common to unrelated long texts, so only the fullest are kept: one more than
+    the set can have differences, and those as full as the last of them. One of
+    these agrees with the other set, and the set that keeps the fuller parts
+    decides which, so both keep it.
     """
     n, found = len(shingles), []
     band = lambda m: int(math.log(m) / math.log(BAND) + 1e-9)
     for b in range(band(n), band(max(n, n * 100 // percent)) + 1):
         top = math.ceil(BAND ** (b + 1)) + 1
         most = 2 * top * (100 - percent) // (100 + percent)
-        parts = most + most // 20 + 4  # some to spare for empty ones
+        parts = most + most // 5 + 4  # some to spare for the emptiest
         place = ((shingles >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, dtype=np.uint64)
         np.add.at(sums, place, _mixed(shingles))
         signatures = _mixed(sums + np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(b))
-        filled = np.bincount(place, minlength=parts) > 0
+        held = np.bincount(place, minlength=parts)
         differences = (n + min(top, n * 100 // percent)) * (100 - percent) // (100 + percent)
-        found.append(signatures[filled] if filled.sum() > differences else signatures)
+        found.append(signatures[held >= np.sort(held)[-1 - differences]])
     return np.concatenate(found)
 
 

@@ -148,6 +148,14 @@ def test_similar_sets_share_a_part_and_others_do_not():
         assert apart <= 3  # of 360 unrelated pairs
 
 
+def test_long_sets_with_a_few_common_shingles_share_no_part():
+    rng = np.random.default_rng(8)
+    draw = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    common = draw(5)
+    parts = [np.unique(similar_documents.part_signatures(np.unique(np.r_[common, draw(1000)]), 80)) for _ in range(200)]
+    assert len(np.unique(np.concatenate(parts))) == sum(map(len, parts))
+
+
 @pytest.mark.parametrize("bound, size", [("SHINGLES_PER_BLOCK", 150), ("SETS_PER_BLOCK", 3)])
 def test_near_duplicates_are_found_across_blocks(spark, monkeypatch, bound, size):
     monkeypatch.setattr(similar_documents, bound, size)  # some copies a block
