@@ -54,3 +54,17 @@ def test_refresh_equals_full_recompute(spark, tmp_path):
         tx.refresh_daily_totals(raw.filter(F.col("source_file").isin(chunk)), str(tmp_path / "hist"), str(tmp_path / "store"))
     stored = spark.read.parquet(str(tmp_path / "store")).select("transaction_date", "channel", "txn_count", "total_amount")
     assert_same(stored, duck(base), tx.DAILY_PARTITION_REFRESH_SQL)
+
+
+def test_refresh_stores_each_date_of_a_drop_in_one_file(spark, tmp_path):
+    rows = [(str(i), "7", "1.50", "EUR", f"2024-03-0{1 + i % 2}", "app", "drop.csv", None) for i in range(64)]
+    drop = spark.createDataFrame(rows, tx.LANDING_SCHEMA)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as for a large drop, whose tasks are not merged
+    try:
+        tx.refresh_daily_totals(drop, str(tmp_path / "hist"), str(tmp_path / "store"))
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(p.parent.name for p in tmp_path.glob("hist/*/*.parquet")) == ["transaction_date=2024-03-01", "transaction_date=2024-03-02"]
+    assert spark.read.parquet(str(tmp_path / "hist")).count() == 64
