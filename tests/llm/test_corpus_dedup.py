@@ -9,7 +9,7 @@ import pytest
 
 from larkspur.llm import similar_documents
 from larkspur.llm.line_templates import drop_repeated_lines
-from larkspur.llm.repeated_text import remove_repeats
+from larkspur.llm.repeated_text import remove_repeats, shorter_runs
 from larkspur.llm.similar_documents import similar_components
 
 DOCS = "doc_id long, text string, lang string"
@@ -32,12 +32,18 @@ def test_repeated_strings_match_brute_force(spark):
         gone = {p for s in range(len(b) - length + 1) if counts[b[s : s + length]] > 1 for p in range(s, s + length)}
         want.append((i, bytes(c for p, c in enumerate(b) if p not in gone)))
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
-    for crowd in (1_000, 4, 0):  # few, some and all cores have their windows counted by hash
+    for crowd in (1_000, 4, 0):  # no, some and all cores have their runs cut into shorter ones
         got = remove_repeats(docs, length=length, reach=16, crowd=crowd)
         assert sorted((r["doc_id"], bytes(r["kept"])) for r in got.collect()) == want
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_runs_of_a_frequent_string_are_cut_into_few_parts(spark):
+    run = spark.createDataFrame([(1, 7, 7, 50, 128, 127, b"a" * 127, b"b" * 127)], "core long, doc long, hash long, begin int, n int, lead int, before binary, after binary")
+    parts = sorted((r["begin"], r["n"], r["lead"]) for r in shorter_runs(run, 128, 16).collect())
+    assert parts == [(50 + 16 * k, 16, 15) for k in range(8)]  # all 128 windows in eight rows
+
+
 def test_lines_that_repeat_up_to_a_field_stay_once(spark):
     line = "Served by node {} in 12 ms from the north cache today"
     texts = [f"Own text one.\n{line.format('a1')}", f"{line.format('b77')}\nOwn text two.", "short line\nshort line", "short line", None, "", line.format("c3")]
